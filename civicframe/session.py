@@ -47,3 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and continue from there.
+
+    Iterative jobs call this between rounds so that a lost executor costs one
+    round, not the whole chain.  Without a configured checkpoint folder the
+    rows are persisted instead (recomputed from lineage if lost).
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
