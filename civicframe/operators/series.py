@@ -105,3 +105,25 @@ def lagged_correlation(df: DataFrame, keys: Sequence[str], order_by: str,
     grid = grid.select("*", F.explode(lags).alias("lag"))
     out = grid.join(scored, [*keys, "_pair", "lag"], "left")
     return out.select(*keys, "x_column", "y_column", F.col("lag").cast("int"), "r")
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order_by: str, value: str, bucket: Column,
+                   out: str = "prev") -> DataFrame:
+    """The previous row's ``value`` within each key (like ``lag``), safe for huge keys.
+
+    Rows are windowed per (key, bucket) instead of per key, so one key with a
+    large share of all rows is spread over many tasks; the first row of each
+    bucket takes the last value of the key's previous non-empty bucket, found
+    from a small per-bucket summary.  ``bucket`` must grow with ``order_by``
+    (e.g. the day of a timestamp).
+    """
+    keyed = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order_by)
+    local = keyed.select("*", F.lag(value).over(w).alias("_lag"), F.row_number().over(w).alias("_pos"))
+    last = keyed.groupBy(*keys, "_bucket").agg(
+        F.max(F.struct(F.col(order_by).alias("o"), F.col(value).alias("v"))).alias("_last"))
+    carry = last.select(*keys, "_bucket", F.lag("_last").over(
+        Window.partitionBy(*keys).orderBy("_bucket")).getField("v").alias("_carry"))
+    joined = local.join(carry, [*keys, "_bucket"], "left")
+    prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_lag"))
+    return joined.select(*df.columns, prev.alias(out))

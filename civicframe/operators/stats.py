@@ -173,6 +173,9 @@ def correlation_matrix(df: DataFrame, keys: Sequence[str], columns: Sequence[str
     aggs = []
     for i, (a, b) in enumerate(pairs):
         n, r = pearson(F.col(a).cast("double"), F.col(b).cast("double"))
+        if a == b:  # a varying column correlates with itself exactly
+            v = F.col(a).cast("double")
+            r = F.when((n >= 2) & (F.regr_sxx(v, v) > 0), F.lit(1.0))
         aggs += [n.alias(f"_n{i}"), r.alias(f"_r{i}")]
     grouped = df.groupBy(*keys).agg(*aggs)
     entries = F.array(*[F.struct(F.lit(a).alias(a_name), F.lit(b).alias(b_name),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from civicframe.operators.forecast import line_fit
 from civicframe.operators.geo import nearest_neighbour_km
@@ -16,8 +17,9 @@ from civicframe.operators.ranking import top_k_per_group
 from civicframe.operators.models import (fit_forest, leaf_tables, mean_abs_ranking, not_null,
                                          predict_forest, regression_scores, tree_attributions)
 from civicframe.operators.stats import box_stats
-from civicframe.plans.common import output_dir, write_parquet
-from civicframe.session import cut_lineage
+from civicframe.plans.common import ValidationError, output_dir, write_parquet
+from civicframe.session import cut_lineage, scratch_path
+from civicframe.sources.delimited import read_delimited, write_delimited
 from civicframe.sources.tables import read_table
 
 DISTRICT = ["stadt", "stadtteil_nr"]
@@ -246,3 +248,27 @@ def run_service_coverage_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 def service_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_service_coverage_job(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- delimited round trip
+
+PANEL_SCHEMA = StructType([
+    StructField("jahr", LongType()), StructField("stadt", StringType()), StructField("stadtteil_nr", LongType()),
+    StructField("stadtteil", StringType()), StructField("einwohner", LongType()),
+    StructField("mit_migration", LongType()), StructField("ohne_migration", LongType())])
+
+
+def panel_roundtrip(spark: SparkSession, panel: DataFrame, folder: str) -> DataFrame:
+    """Write the panel as ';'-separated UTF-8 files, read it back under the explicit
+    schema, and fail unless every row comes back as often as it went out."""
+    write_delimited(panel.select(*PANEL_SCHEMA.fieldNames()), folder, sep=";")
+    back = read_delimited(spark, folder, PANEL_SCHEMA, sep=";")
+    out = panel.select(*PANEL_SCHEMA.fieldNames())
+    if not (out.exceptAll(back).isEmpty() and back.exceptAll(out).isEmpty()):
+        raise ValidationError(f"delimited round trip through {folder} changed rows")
+    return back
+
+
+def delimited_files_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = scratch_path(spark, "panel-roundtrip")
+    return panel_roundtrip(spark, read_table(spark, tables_dir, "population_panel"), folder)
