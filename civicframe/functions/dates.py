@@ -35,21 +35,43 @@ def utc_instant(c: Column) -> Column:
     """Parse a measurement instant to a UTC timestamp; text without offset is UTC.
 
     Anything that is not of the accepted shape, or names an impossible date or
-    time, gives null.  The result does not depend on the session time zone.
+    time, gives null (second 60 is the next minute's 0, as in make_timestamp).
+    The result does not depend on the session time zone.  One regular
+    expression checks the shape; the parts then sit at fixed positions (date
+    and time in the first 19 characters, then an optional fraction and an
+    optional zone), so they are cut out with substrings and combined in
+    integer microseconds, without resolving a time zone per row.
     """
     s = strip(c)
 
-    def part(i):
-        return F.regexp_extract(s, INSTANT, i)
-
-    fraction = F.when(part(7) == "", F.lit(".000000")).otherwise(
-        F.rpad(F.substring(part(7), 1, 7), 7, "0"))
-    seconds = F.concat(part(6), fraction).try_cast("decimal(8,6)")
-    zone = F.when(part(8).isin("", "Z"), F.lit("+00:00")).otherwise(part(8))
-    ts = F.try_make_timestamp(part(1).try_cast("int"), part(2).try_cast("int"),
-                              part(3).try_cast("int"), part(4).try_cast("int"),
-                              part(5).try_cast("int"), seconds, zone)
-    return F.when(s.rlike(INSTANT), ts)
+    def part(text, pos, length):
+        return F.substring(text, pos, length).try_cast("int")
+
+    rest = s.substr(F.lit(20), F.lit(1_000_000))  # after the seconds
+    n = F.length(rest)
+    zone_len = (F.when(rest.endswith("Z"), F.lit(1))
+                .when((n >= 6) & F.substring(rest, -6, 1).isin("+", "-"), F.lit(6))
+                .otherwise(F.lit(0)))
+    digits = rest.substr(F.lit(2), n - zone_len - 1)  # the fraction's digits, if any
+    micro = F.when(n - zone_len > 1, F.rpad(F.substring(digits, 1, 6), 6, "0").try_cast("int")).otherwise(F.lit(0))
+    year, month, day = part(s, 1, 4), part(s, 6, 2), part(s, 9, 2)
+    hour, minute, second = part(s, 12, 2), part(s, 15, 2), part(s, 18, 2)
+    zone = F.substring(rest, -6, 6)
+    zone_hours, zone_minutes = part(zone, 2, 2), part(zone, 5, 2)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(zone_len == 6, sign * (zone_hours * 60 + zone_minutes)).otherwise(F.lit(0))
+
+    month_ok = month.between(1, 12)
+    last_day = F.dayofmonth(F.last_day(F.when(month_ok, F.make_date(year, month, F.lit(1)))))
+    date_ok = month_ok & day.between(1, last_day)
+    time_ok = (hour.between(0, 23) & minute.between(0, 59)
+               & ((second <= 59) | ((second == 60) & (micro == 0))))
+    zone_ok = (zone_len < 6) | ((zone_hours <= 18) & (zone_minutes <= 59))
+    valid = s.rlike(INSTANT) & date_ok & time_ok & zone_ok
+    micros = (F.unix_date(F.make_date(year, month, day)).cast("long") * F.lit(86_400_000_000)
+              + ((hour * 60 + minute - offset_minutes) * 60 + second).cast("long") * F.lit(1_000_000)
+              + micro.cast("long"))
+    return F.when(valid, F.timestamp_micros(micros))
 
 
 def utc_day(ts: Column) -> Column:

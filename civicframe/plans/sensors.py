@@ -59,10 +59,15 @@ def winning_records(typed: DataFrame) -> DataFrame:
     """One record per (device, instant): the latest arrival, then the largest id.
 
     A grouped max of a struct: partially aggregated before the shuffle.
+    Records with an invalid instant form one group per device and are dropped
+    after the aggregate, by a flag the aggregate computes; a filter on the
+    instant itself would be pushed below the aggregate and parse every
+    instant a second time.
     """
     payload = ["reading_id", "temperature", "humidity", "precipitation", "pressure", "_row_plz", "_row_strasse"]
-    best = typed.where(F.col("measured_at").isNotNull()).groupBy(DEVICE, "measured_at").agg(
-        F.max(F.struct("received_at", *payload)).alias("_w"))
+    best = typed.groupBy(DEVICE, "measured_at").agg(F.max(F.struct("received_at", *payload)).alias("_w"),
+                                                   F.max(F.col("measured_at").isNotNull()).alias("_valid"))
+    best = best.where(F.col("_valid"))
     return best.select(DEVICE, "measured_at", *[F.col("_w").getField(c).alias(c)
                                                 for c in ["received_at", *payload]])
 

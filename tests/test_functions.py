@@ -55,6 +55,12 @@ def test_utc_instant(spark):
     t = dt.datetime(2024, 5, 1, 10, 0, tzinfo=UTC)
     assert [g.astimezone(UTC) if g else None for g in got[:4]] == [t] * 4
     assert got[4:] == [None] * 5
+    more = [" 2024-05-01T10:00:00.5Z ", "2024-05-01T10:00:00.1234567-02:00", "2024-05-01 10:00:00.25",
+            "2024-05-01T10:00:00+0100", "2024-05-01T10:00Z"]
+    got = one_column(spark, more, utc_instant)
+    assert [g.astimezone(UTC) if g else None for g in got] == [
+        t.replace(microsecond=500000), t.replace(hour=12, microsecond=123456), t.replace(microsecond=250000),
+        None, None]
 
 
 def test_utc_day_hour_weekday(spark):
