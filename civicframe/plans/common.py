@@ -37,7 +37,17 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str | None
         return None
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  cluster_by: list[str] | None = None) -> None:
+    """Write Parquet, optionally partitioned into ``col=value`` folders.
+
+    A partitioned write is range-partitioned on the partition columns (then
+    ``cluster_by``) first: each task writes one contiguous range of folder
+    values, so the file count is about tasks + folders rather than their
+    product, and rows of one large folder still spread over many tasks.
+    """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(cluster_by or []))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -20,6 +20,7 @@ from civicframe.operators.geo import hexbin_cells
 from civicframe.operators.series import previous_value
 from civicframe.operators.stats import approx_quantiles, box_stats, exact_quantiles, null_profile
 from civicframe.plans.common import output_dir, write_parquet
+from civicframe.session import cut_lineage
 from civicframe.sources.delimited import write_delimited
 from civicframe.sources.tables import read_table
 from civicframe.sources.versioned import read_latest, write_next
@@ -153,13 +154,22 @@ def robust_scores(readings: DataFrame, approximate: bool = False) -> DataFrame:
         "is_anomaly", F.coalesce(F.abs(F.col("zscore")) >= Z_THRESHOLD, F.lit(False)))
 
 
+def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed readings, materialised once in the checkpoint folder.
+
+    The scoring steps read them several times (median, deviations, MAD,
+    differences); parsing and deduplicating the raw feed once is cheaper.
+    """
+    return cut_lineage(readings_ingest(spark, tables_dir))
+
+
 def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = robust_scores(readings_ingest(spark, tables_dir))
+    scored = robust_scores(stored_readings(spark, tables_dir))
     return scored.select(DEVICE, "measured_at", "temperature", "zscore", "is_anomaly")
 
 
 def postcode_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = robust_scores(readings_ingest(spark, tables_dir)).where(F.col("plz").isNotNull())
+    scored = robust_scores(stored_readings(spark, tables_dir)).where(F.col("plz").isNotNull())
     g = scored.groupBy("plz").agg(F.count(F.lit(1)).alias("n_readings"),
                                   F.count_if("is_anomaly").alias("n_anomalies"),
                                   F.count_distinct(DEVICE).alias("n_devices"))
@@ -199,12 +209,12 @@ def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_scores(robust_scores(readings_ingest(spark, tables_dir)))
+    return quality_scores(cut_lineage(robust_scores(stored_readings(spark, tables_dir))))
 
 
 def approx_sensor_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trust scores with sketch medians: cheap for devices with tens of millions of rows."""
-    scored = robust_scores(readings_ingest(spark, tables_dir), approximate=True)
+    scored = cut_lineage(robust_scores(stored_readings(spark, tables_dir), approximate=True))
     return quality_scores(scored, approximate=True)
 
 
@@ -212,11 +222,11 @@ def run_sensor_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Writes typed readings with land use and anomaly flags (by UTC day) and the
     scores, least trusted first, as a delimited file; returns the scores."""
     target = output_dir(spark, "sensor-health", out_dir)
-    readings = readings_ingest(spark, tables_dir)
+    readings = stored_readings(spark, tables_dir)
     if target is None:
-        return quality_scores(robust_scores(readings))
+        return quality_scores(cut_lineage(robust_scores(readings)))
     scored = robust_scores(readings).withColumn("day", utc_day(F.col("measured_at")))
-    write_parquet(scored, f"{target}/readings", ["day"])
+    write_parquet(scored, f"{target}/readings", ["day"], cluster_by=[DEVICE, "measured_at"])
     scored = spark.read.parquet(f"{target}/readings").drop("day")
     scores = quality_scores(scored)
     write_parquet(scores, f"{target}/scores")
