@@ -20,22 +20,25 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Mapping[str, float], buckets: int = 64,
-                    count_name: str = "n") -> DataFrame:
+                    count_name: str = "n", weight: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n-1)·p.
 
     Returns one row per group that has at least one non-null value, with the
     group size ``count_name`` and one column per entry of ``probs``.  The
-    median of 1, 2, 3, 10 is 2.5; its quartiles are 1.75 and 4.75.
+    median of 1, 2, 3, 10 is 2.5; its quartiles are 1.75 and 4.75.  With
+    ``weight``, each row stands for that many (a positive integer) copies of
+    its value, so already counted values can be passed.
     """
     keys = list(keys)
     if not keys:
         whole = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs,
-                                buckets, count_name)
+                                buckets, count_name, weight)
         return whole.drop("_all")
     v = F.col(value).cast("double")
+    copies = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight).cast("long"))
     counted = (df.where(v.isNotNull())
                .groupBy(*keys, v.alias("_v"))
-               .agg(F.count(F.lit(1)).alias("_w")))
+               .agg(copies.alias("_w")))
     cut_probs = [i / buckets for i in range(1, buckets)]
     sizes = counted.groupBy(*keys).agg(
         F.sum("_w").alias("_n"),

@@ -141,12 +141,23 @@ def robust_scores(readings: DataFrame, approximate: bool = False) -> DataFrame:
     z = 0.6745 (t - median) / MAD; 0 on every row of a device whose MAD is 0;
     null without a temperature otherwise.  Anomalous when |z| >= 3.5.
     """
-    quant = approx_quantiles if approximate else exact_quantiles
-    med = quant(readings, [DEVICE], "temperature", {"_med": 0.5}, count_name="_n")
-    dev = readings.join(med.select(DEVICE, "_med"), DEVICE, "left")
-    dev = dev.withColumn("_absdev", F.abs(F.col("temperature") - F.col("_med")))
-    mad = quant(dev, [DEVICE], "_absdev", {"_mad": 0.5}, count_name="_n")
-    scored = dev.join(mad.select(DEVICE, "_mad"), DEVICE, "left")
+    if approximate:
+        med = approx_quantiles(readings, [DEVICE], "temperature", {"_med": 0.5}, count_name="_n")
+        dev = readings.join(med.select(DEVICE, "_med"), DEVICE, "left")
+        dev = dev.withColumn("_absdev", F.abs(F.col("temperature") - F.col("_med")))
+        mad = approx_quantiles(dev, [DEVICE], "_absdev", {"_mad": 0.5}, count_name="_n")
+    else:
+        # Both exact passes run over (device, temperature) counts, which are far
+        # fewer than the readings: temperatures repeat.
+        counted = readings.where(F.col("temperature").isNotNull()).groupBy(DEVICE, "temperature").agg(
+            F.count(F.lit(1)).alias("_copies"))
+        counted = cut_lineage(counted)
+        med = exact_quantiles(counted, [DEVICE], "temperature", {"_med": 0.5}, count_name="_n", weight="_copies")
+        devs = counted.join(med.select(DEVICE, "_med"), DEVICE).select(
+            DEVICE, F.abs(F.col("temperature") - F.col("_med")).alias("_absdev"), "_copies")
+        mad = exact_quantiles(devs, [DEVICE], "_absdev", {"_mad": 0.5}, count_name="_n", weight="_copies")
+    centre = med.select(DEVICE, "_med").join(mad.select(DEVICE, "_mad"), DEVICE, "left")
+    scored = readings.join(centre, DEVICE, "left")
     z = (F.when(F.col("_mad") == 0, F.lit(0.0))
           .when(F.col("temperature").isNotNull(),
                 F.lit(Z_FACTOR) * (F.col("temperature") - F.col("_med")) / F.col("_mad")))

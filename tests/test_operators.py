@@ -253,3 +253,14 @@ def test_top_k_per_group(spark):
     got = top_k_per_group(df, ["k"], [F.col("v").desc()], 3).collect()
     assert sorted((r["k"], r["v"], r["rank"]) for r in got) == \
         [("a", 7, 3), ("a", 8, 2), ("a", 9, 1), ("b", 1, 2), ("b", 2, 1)]
+
+
+def test_weighted_quantiles_equal_expanded(skewed):
+    df, pdf = skewed
+    counted = df.where(F.col("v").isNotNull()).groupBy("k", "v").count()
+    probs = {"q1": 0.25, "median": 0.5, "p90": 0.9}
+    got = {r["k"]: r for r in exact_quantiles(counted, ["k"], "v", probs, buckets=8, weight="count").collect()}
+    for k, values in pdf.dropna().groupby("k")["v"].apply(list).items():
+        assert got[k]["n"] == len(values)
+        for name, p in probs.items():
+            assert got[k][name] == pytest.approx(interpolated(values, p)), (k, name)

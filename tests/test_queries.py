@@ -1,4 +1,4 @@
-"""Whole queries over the test tables: against reference SQL where SQL can state
+"""Whole queries over the test tables: against result SQL where SQL can state
 the result, else against brute-force pandas versions and exact round trips."""
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicframe.plans import accidents, daily, facilities, housing, population, schools, sensors
-from civicframe.plans import sql as reference_sql
+from civicframe.plans import sql as result_sql
 from civicframe.session import checkpoint_root
 
 MODULES = [accidents, schools, housing, population, daily, facilities, sensors]
@@ -44,12 +44,12 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", result_sql.names())
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df = query(name)(spark, folder)
-    res = duck(folder).execute(reference_sql.load(name))
+    res = duck(folder).execute(result_sql.load(name))
     assert [d[0] for d in res.description] == df.columns
     want = sorted((tuple(norm(x) for x in r) for r in res.fetchall()), key=repr)
     got = sorted((tuple(norm(r[c]) for c in df.columns) for r in df.collect()), key=repr)
