@@ -49,11 +49,17 @@ def typed_reports(raw: DataFrame) -> DataFrame:
 
 
 def latest_per_day(typed: DataFrame) -> DataFrame:
-    """One report per region and valid date: the one received last."""
-    w = Window.partitionBy(REGION, "date").orderBy(F.col("received_at").desc())
-    valid = typed.where(F.col("date").isNotNull())
-    return (valid.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .select(REGION, "date", "received_at", *MEASURES))
+    """One report per region and valid date: the one received last.
+
+    A grouped max of a struct (combined map-side before the shuffle); among
+    reports received at the same instant the largest measures win.  Invalid
+    dates are dropped after the aggregate by a flag it computes, so the date
+    is parsed once.
+    """
+    best = typed.groupBy(REGION, "date").agg(F.max(F.struct("received_at", *MEASURES)).alias("_r"),
+                                             F.max(F.col("date").isNotNull()).alias("_valid"))
+    return best.where(F.col("_valid")).select(REGION, "date", *[F.col("_r").getField(c).alias(c)
+                                                                for c in ["received_at", *MEASURES]])
 
 
 def daily_reports_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
