@@ -20,8 +20,10 @@ from civicframe.functions.geo import haversine_km
 from civicframe.session import cut_lineage
 
 # Cube sides (as chord lengths on the unit sphere) of the successive rounds:
-# about 390 m, 3 km, 25 km, 200 km, 1,600 km, and finally the whole sphere.
-NEIGHBOUR_ROUNDS = (2 / 8 ** 5, 2 / 8 ** 4, 2 / 8 ** 3, 2 / 8 ** 2, 2 / 8, 2.0)
+# about 6 m, 50 m, 390 m, 3 km, 25 km, 200 km, 1,600 km, and finally the whole
+# sphere.  The small first cubes keep dense clusters of distinct points from
+# making one cube's comparisons quadratic; sparse points pass on to larger ones.
+NEIGHBOUR_ROUNDS = (2 / 8 ** 7, 2 / 8 ** 6, 2 / 8 ** 5, 2 / 8 ** 4, 2 / 8 ** 3, 2 / 8 ** 2, 2 / 8, 2.0)
 OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
 
