@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from; callers keep full control of the session.
 DEFAULT_CONF = {
@@ -32,15 +33,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables and streaming checkpoints below it, so that
     they survive the loss of an executor.  The setting is read from the
-    session; it is an error when none is configured.
+    session.  Where none is set, a session on one machine gets a folder of its
+    own; on a cluster that is an error, since executors share no local folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="civicframe-")
     if not root:
         raise ValueError(
             "no checkpoint folder configured: set spark.checkpoint.dir or call "
-            "spark.sparkContext.setCheckpointDir() with a shared folder")
+            "spark.sparkContext.setCheckpointDir() with a folder all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -49,14 +54,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and continue from the files.
+
+    A lost executor then costs one step, later reads are column-pruned, and the
+    planner knows the table's real size when it picks a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and continue from there.
 
     Iterative jobs call this between rounds so that a lost executor costs one
-    round, not the whole chain.  Without a configured checkpoint folder the
-    rows are persisted instead (recomputed from lineage if lost).
+    round, not the whole chain.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
