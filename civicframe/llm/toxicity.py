@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.llm.words import byte_hashes, split_words, text_slices, utf8_bytes
+from civicframe.session import saved
 from civicframe.sources.tables import read_table
 
 # Terms that name a group of people; a term is swapped with the next one of its line.
@@ -31,6 +33,7 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres"), ("musulmanes", "cristianos", "judíos"), ("extranjeros", "ciudadanos"),
 )
 MAX_TRAINING_ROWS = 20_000
+MAX_FEATURES = 10_000
 
 _SLOTS = 1 << 20
 _STEM_BYTES = (4, 5, 6, 7)
@@ -97,7 +100,7 @@ class _Rows:
 
 
 def fit_model(labels: np.ndarray, features: list[np.ndarray], swapped: list[np.ndarray | None],
-              sparsity: float = 5e-4, fairness: float = 1.0, rounds: int = 400) -> ToxicityModel:
+              sparsity: float = 1e-4, fairness: float = 1.0, rounds: int = 400) -> ToxicityModel:
     """Logistic regression with an L1 penalty and a penalty on score changes under identity swaps.
 
     ``features`` holds the distinct slots of each labelled text, ``swapped`` those
@@ -112,10 +115,7 @@ def fit_model(labels: np.ndarray, features: list[np.ndarray], swapped: list[np.n
     sizes = np.array([len(f) for f in features])
     slots = np.concatenate(features)
     row = np.repeat(np.arange(len(features)), sizes)
-    seen = np.bincount(slots, minlength=_SLOTS)
-    seen_toxic = np.bincount(slots, weights=labels[row], minlength=_SLOTS)
-    surplus = np.abs(seen_toxic - seen * toxic / len(labels)) / np.sqrt(np.maximum(seen, 1))
-    chosen = np.flatnonzero((seen >= 5) & (surplus > 1.0))
+    chosen = np.unique(slots)
     column_of = np.full(_SLOTS, -1)
     column_of[chosen] = np.arange(len(chosen))
 
@@ -163,40 +163,66 @@ def held_out(id_col: str, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
+def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct feature slots of each labelled text, and of its identity swap where it names a group."""
+    def slots(texts: list[str | None]) -> list[np.ndarray]:
+        slot, owner = text_features(pa.array(texts, pa.string()))
+        pairs = np.unique(owner.astype(np.int64) * _SLOTS + slot)
+        return np.split((pairs % _SLOTS).astype(np.int32), np.searchsorted(pairs // _SLOTS, np.arange(1, len(texts))))
+
+    for batch in batches:
+        for at, part in text_slices(batch.column(1)):
+            texts = part.to_pylist()
+            swapped = [swap_identity_terms(t) if t and _ANY_TERM.search(t) else None for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(at, len(part)), pa.array(slots(texts), pa.list_(pa.int32())),
+                 pa.array([s if t else None for s, t in zip(slots(swapped), swapped)], pa.list_(pa.int32()))],
+                ["toxic", "features", "swapped"])
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+                   max_rows: int = MAX_TRAINING_ROWS, max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Fit the classifier on at most ``max_rows`` labelled documents outside the held-out fold.
 
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1; other values are ignored).
     The sample is the same in every run.  Tasks turn its texts into feature
-    slots, and only those reach the session's driver.
+    slots; the ``max_features`` that differ most between the labels reach the
+    session's driver, which fits the model.
     """
     sample = (labels.filter(F.col("toxic").isin(0, 1) & ~held_out(id_col))
               .groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("double").alias("toxic"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def slots(texts: list[str | None]) -> list[bytes]:
-            slot, owner = text_features(pa.array(texts, pa.string()))
-            return [np.unique(slot[owner == i]).tobytes() for i in range(len(texts))]
-
-        for batch in batches:
-            for at in range(0, len(batch), 50):
-                part = batch.slice(at, 50)
-                texts = part.column(1).to_pylist()
-                swapped = [swap_identity_terms(t) if t and _ANY_TERM.search(t) else None for t in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(slots(texts), pa.binary()),
-                     pa.array([s if t else None for s, t in zip(slots(swapped), swapped)], pa.binary())],
-                    ["toxic", "features", "swapped"])
-
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = (texts.join(F.broadcast(sample), "id").select("toxic", "text")
-            .mapInArrow(features, "toxic double, features binary, swapped binary")
-            .orderBy("toxic", F.xxhash64("features")).toArrow())
-    as_slots = [[None if x is None else np.frombuffer(x, np.int32) for x in rows[c].to_pylist()]
+    rows = saved(texts.join(F.broadcast(saved(sample, "sample")), "id").select("toxic", "text")
+                 .mapInArrow(_training_features, "toxic double, features array<int>, swapped array<int>"), "features")
+
+    share = rows.agg(F.avg("toxic")).first()[0] or 0.0
+    surplus = F.abs(F.sum("toxic") - F.count("*") * share) / F.sqrt(F.count("*"))
+    telling = (rows.select("toxic", F.explode("features").alias("slot")).groupBy("slot")
+               .agg(F.count("*").alias("seen"), surplus.alias("surplus")).filter("seen >= 3")
+               .orderBy(F.desc("surplus"), "slot").limit(max_features))
+    chosen = np.array([r.slot for r in telling.collect()], np.int32)
+
+    def keep_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(_SLOTS, bool)
+        wanted[chosen] = True
+        for batch in batches:
+            parts = []
+            for column in batch.columns[1:]:
+                slots, sizes = column.flatten().to_numpy(), pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+                known = wanted[slots]
+                ends = np.concatenate([[0], np.cumsum(known)])[np.cumsum(sizes)][:-1]
+                rest = np.split(slots[known], ends)
+                parts.append(pa.array([x.tobytes() if there else None
+                                       for x, there in zip(rest, column.is_valid().to_pylist())], pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *parts], batch.schema.names)
+
+    data = (rows.mapInArrow(keep_chosen, "toxic double, features binary, swapped binary").toArrow()
+            .sort_by([("toxic", "ascending"), ("features", "ascending")]))
+    as_slots = [[None if x is None else np.frombuffer(x, np.int32) for x in data[c].to_pylist()]
                 for c in ("features", "swapped")]
-    return fit_model(rows["toxic"].to_numpy(), *as_slots)
+    return fit_model(data["toxic"].to_numpy(), *as_slots)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None,
