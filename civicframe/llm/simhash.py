@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.llm.components import connected_components
-from civicframe.llm.words import split_words, text_slices
+from civicframe.llm.words import join_words, split_words, text_slices
 from civicframe.session import saved
 from civicframe.sources.tables import read_table
 
@@ -38,17 +38,8 @@ def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     count = len(words.starts)
     if not count:
         return np.zeros(0, np.uint64), words.per_text
-    lengths = words.ends - words.starts
-    ends = np.cumsum(lengths + 1) - 1
-    starts = ends - lengths
-    edge = np.zeros(len(words.data) + 1, np.int8)
-    edge[words.starts] += 1
-    edge[words.ends] -= 1
-    joined = np.full(ends[-1] + 1, ord(" "), np.uint8)
-    letters = np.ones(len(joined), bool)
-    letters[ends] = False
-    joined[letters] = _LOWER[words.data[np.cumsum(edge[:-1], dtype=np.int8).view(bool)]]
-    spaced = joined.tobytes()
+    joined, starts, ends = join_words(words)
+    spaced = _LOWER[joined].tobytes()
 
     last = np.cumsum(words.per_text)
     place = np.arange(count) - (last - words.per_text)[words.text]

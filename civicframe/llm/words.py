@@ -81,6 +81,24 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     return Words(data, starts, ends, text, np.bincount(text, minlength=len(at) - 1))
 
 
+def join_words(words: Words, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (kept) words one after another with one space between, and where each begins and ends."""
+    from_, to = (words.starts, words.ends) if keep is None else (words.starts[keep], words.ends[keep])
+    if not len(from_):
+        none = np.zeros(0, np.int64)
+        return np.zeros(0, np.uint8), none, none
+    lengths = to - from_
+    ends = np.cumsum(lengths + 1) - 1
+    edge = np.zeros(len(words.data) + 1, np.int8)
+    edge[from_] += 1
+    edge[to] -= 1
+    joined = np.full(ends[-1] + 1, ord(" "), np.uint8)
+    letters = np.ones(len(joined), bool)
+    letters[ends] = False
+    joined[letters] = words.data[np.cumsum(edge[:-1], dtype=np.int8).view(bool)]
+    return joined, ends - lengths, ends
+
+
 @lru_cache(maxsize=4)
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(base: int) -> np.ndarray:
