@@ -81,16 +81,19 @@ def format_chat_logs(events: DataFrame) -> DataFrame:
 
 def read_turns(formatted: str = "formatted") -> Column:
     """The messages of a rendered conversation as an array of ``role`` and ``text``."""
-    parts = F.split(F.col(formatted), r"<\|im_(?:start|sep|end)\|>", -1)
-    return F.transform(F.filter(F.transform(parts, lambda part, i: F.struct(i.alias("i"), part.alias("role"),
-                                                                            F.get(parts, i + 1).alias("text"))),
-                                lambda turn: turn["i"] % 3 == 1),
-                       lambda turn: F.struct(unescape_controls(turn["role"]).alias("role"),
-                                             unescape_controls(turn["text"]).alias("text")))
+    def turns(parts: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(parts) - 2, F.lit(3))
+        return F.transform(places, lambda i: F.struct(unescape_controls(F.get(parts, i)).alias("role"),
+                                                      unescape_controls(F.get(parts, i + 1)).alias("text")))
+
+    # The split text is a lambda's argument so that it is computed once, not once per turn.
+    return F.flatten(F.transform(F.array(F.split(F.col(formatted), r"<\|im_(?:start|sep|end)\|>", -1)), turns))
 
 
 def read_learned_text(formatted: str = "formatted", spans: str = "loss_spans") -> Column:
     """All text under the loss mask, unescaped and joined without anything between."""
-    data = F.col(formatted).cast("binary")
-    return F.array_join(F.transform(spans, lambda s: unescape_controls(
-        F.substring(data, (s["start"] + 1).cast("int"), s["length"].cast("int")).cast("string"))), "")
+    def learned(data: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: unescape_controls(
+            F.substring(data, (s["start"] + 1).cast("int"), s["length"].cast("int")).cast("string"))), "")
+
+    return F.element_at(F.transform(F.array(F.col(formatted).cast("binary")), learned), 1)
