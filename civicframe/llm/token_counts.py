@@ -182,7 +182,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", k
 
     kept = docs.select(*(docs.columns if keep is None else keep))
     return docs.select(*kept.columns, F.col(text_col).cast("string").alias("__text")).mapInArrow(
-        count, kept.schema.add(name, "bigint"))
+        count, kept.schema.add(name, "long"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
