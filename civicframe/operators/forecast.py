@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicframe.operators.stats import varies
+
 
 def linear_forecast(df: DataFrame, keys: Sequence[str], x: str, y: str, ahead: int = 2,
                     out_x: str = "year", out_y: str = "forecast") -> DataFrame:
@@ -37,10 +39,11 @@ def line_fit(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     g = both.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.regr_slope(yv, xv).alias("_s"),
         F.regr_intercept(yv, xv).alias("_i"), F.regr_sxx(yv, xv).alias("_sxx"),
-        F.regr_syy(yv, xv).alias("_syy"), F.regr_sxy(yv, xv).alias("_sxy"))
-    ok = (F.col("n") >= 2) & (F.col("_sxx") > 0)
+        F.regr_syy(yv, xv).alias("_syy"), F.regr_sxy(yv, xv).alias("_sxy"),
+        varies(xv, yv).alias("_x_varies"), varies(yv, xv).alias("_y_varies"))
+    ok = (F.col("n") >= 2) & F.col("_x_varies")
     rss = F.greatest(F.col("_syy") - F.col("_s") * F.col("_sxy"), F.lit(0.0))
-    r2 = F.when(F.col("_syy") > 0, F.pow(F.col("_sxy"), 2) / (F.col("_sxx") * F.col("_syy")))
+    r2 = F.when(F.col("_y_varies"), F.pow(F.col("_sxy"), 2) / (F.col("_sxx") * F.col("_syy")))
     se = F.when(F.col("n") >= 3, F.sqrt(rss / (F.col("n") - 2) / F.col("_sxx")))
     return g.select(*keys, F.col("n").cast("long").alias("n"),
                     F.when(ok, F.col("_s")).alias("slope"), F.when(ok, F.col("_i")).alias("intercept"),

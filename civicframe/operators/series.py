@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicframe.operators.stats import varies
+
 
 def ordered(keys: Sequence[str], order_by: str):
     return Window.partitionBy(*keys).orderBy(order_by)
@@ -97,7 +99,8 @@ def lagged_correlation(df: DataFrame, keys: Sequence[str], order_by: str,
     n = F.count(F.lit(1))
     sxx, syy, sxy = F.regr_sxx("_y", "_x"), F.regr_syy("_y", "_x"), F.regr_sxy("_y", "_x")
     scored = joined.groupBy(*keys, "_pair", "lag").agg(
-        F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias("r"))
+        F.when((n >= 2) & varies(F.col("_x"), F.col("_y")) & varies(F.col("_y"), F.col("_x")),
+               sxy / F.sqrt(sxx * syy)).alias("r"))
     # Lags with no overlapping rows still get a row, with a null r.
     grid = df.select(*keys).distinct().select(
         *keys, F.inline(F.array(*[F.struct(F.lit(i).alias("_pair"), F.lit(a).alias("x_column"),

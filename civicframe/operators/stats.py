@@ -158,10 +158,20 @@ def pearson(x: Column, y: Column) -> tuple[Column, Column]:
     """
     n = F.count_if(x.isNotNull() & y.isNotNull())
     sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    r = F.when((n >= 2) & varies(x, y) & varies(y, x), sxy / F.sqrt(sxx * syy))
     return n, r
 
 
+def varies(value: Column, other: Column) -> Column:
+    """Aggregate: whether ``value`` takes two values where ``other`` is present.
+
+    Sums of squares merged from several partitions miss zero by a rounding
+    error, so a constant column can't be told by them.
+    """
+    paired = F.when(other.isNotNull(), value)
+    return F.min(paired) < F.max(paired)
+
+
 def correlation_matrix(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                        a_name: str = "column_a", b_name: str = "column_b",
                        pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
@@ -178,7 +188,7 @@ def correlation_matrix(df: DataFrame, keys: Sequence[str], columns: Sequence[str
         n, r = pearson(F.col(a).cast("double"), F.col(b).cast("double"))
         if a == b:  # a varying column correlates with itself exactly
             v = F.col(a).cast("double")
-            r = F.when((n >= 2) & (F.regr_sxx(v, v) > 0), F.lit(1.0))
+            r = F.when((n >= 2) & varies(v, v), F.lit(1.0))
         aggs += [n.alias(f"_n{i}"), r.alias(f"_r{i}")]
     grouped = df.groupBy(*keys).agg(*aggs)
     entries = F.array(*[F.struct(F.lit(a).alias(a_name), F.lit(b).alias(b_name),

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from civicframe.session import scratch_path
 
-log = logging.getLogger("civicframe")
-
 
 class ValidationError(ValueError):
     """Raised when input data breaks a rule a job relies on."""
@@ -22,19 +18,9 @@ def require_rows(df: DataFrame, message: str) -> DataFrame:
     return df
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str | None:
-    """Where a job writes: the given folder, else a fresh one below the checkpoint root.
-
-    Returns None when neither is available; the job then only returns its
-    result plan.
-    """
-    if out_dir:
-        return out_dir.rstrip("/")
-    try:
-        return scratch_path(spark, job)
-    except ValueError:
-        log.warning("%s: no output folder and no checkpoint folder; outputs are not written", job)
-        return None
+def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """Where a job writes: the given folder, else a fresh one below the checkpoint root."""
+    return out_dir.rstrip("/") if out_dir else scratch_path(spark, job)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,

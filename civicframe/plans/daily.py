@@ -19,7 +19,7 @@ from civicframe.operators.series import (counter_drops, lagged_correlation, miss
 from civicframe.operators.stats import correlation_matrix
 from civicframe.plans.common import output_dir, write_parquet
 from civicframe.sources.tables import read_table
-from civicframe.sources.versioned import read_latest, write_next
+from civicframe.sources.versioned import add_distinct, read_latest, write_next
 
 REGION = "gebietsschluessel"
 CUMULATIVE = ["faelle_kumulativ", "todesfaelle", "genesene", "impfungen_gesamt"]
@@ -76,9 +76,8 @@ def merge_reports_into(spark: SparkSession, raw: DataFrame, table_path: str,
     """
     typed = typed_reports(raw)
     if quarantine_path:
-        bad = raw.join(typed.where(F.col("date").isNull()).select(REGION, F.col("received_at").alias("eingang"), "datum"),
-                       [REGION, "eingang", "datum"], "left_semi")
-        bad.withColumn("reason", F.lit("invalid date")).write.mode("append").parquet(quarantine_path)
+        bad = raw.where(day_first_date(F.col("datum")).isNull())
+        add_distinct(bad.withColumn("reason", F.lit("invalid date")), quarantine_path)
     current = read_latest(spark, table_path)
     incoming = latest_per_day(typed)
     merged = incoming if current is None else latest_per_day(
@@ -257,8 +256,6 @@ def run_daily_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Writes cleaned series, cleaning report, correlations, lead-lag curves,
     fold scores and the leaderboard; returns the leaderboard."""
     target = output_dir(spark, "daily-series", out_dir)
-    if target is None:
-        return leaderboard(fold_scores(folds_frame(spark, tables_dir)))
     raw = read_table(spark, tables_dir, "daily_reports")
     merged = merge_reports_into(spark, raw, f"{target}/merged", f"{target}/quarantine")
     clean = clean_series(merged)

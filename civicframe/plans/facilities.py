@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions.geo import lat_lon
-from civicframe.operators.stats import correlation_matrix, null_profile
-from civicframe.plans.common import ValidationError, output_dir, write_parquet
+from civicframe.operators.keys import null_safe_join
+from civicframe.operators.stats import null_profile, pearson
+from civicframe.plans.common import output_dir, write_parquet
 from civicframe.sources.tables import read_table
 
 BOROUGH = ["ort", "stadtbezirk"]
 # Categories compared by the accessibility ratio.
 BARRIER_FREE = "toiletten-barrierefrei"
 ALL_TOILETS = "toiletten"
-MAX_CATEGORIES = 10_000
 
 
 def facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,26 +39,19 @@ def facility_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def categories(fac: DataFrame) -> list[str]:
-    """The categories occurring anywhere in the table (one per source file, so few)."""
-    found = [r[0] for r in fac.select("kategorie").where(F.col("kategorie").isNotNull())
-             .distinct().limit(MAX_CATEGORIES + 1).collect()]
-    if len(found) > MAX_CATEGORIES:
-        raise ValidationError(f"more than {MAX_CATEGORIES} facility categories")
-    return sorted(found)
-
-
-def borough_grid(fac: DataFrame, cats: list[str]) -> DataFrame:
-    """Wide zero-filled counts: one row per occurring borough, one column per category."""
-    located = fac.where(F.col("stadtbezirk").isNotNull())
-    wide = located.groupBy(*BOROUGH).pivot("kategorie", cats).agg(F.count(F.lit(1)))
-    return wide.fillna(0, subset=cats)
+    """The categories occurring anywhere in the table, one per source file."""
+    found = fac.select("kategorie").where(F.col("kategorie").isNotNull()).distinct().collect()
+    return sorted(r[0] for r in found)
 
 
 def district_counts(fac: DataFrame, cats: list[str]) -> DataFrame:
-    wide = borough_grid(fac, cats)
-    entries = F.array(*[F.struct(F.lit(c).alias("kategorie"), F.col(f"`{c}`").cast("long").alias("anzahl"))
-                        for c in cats])
-    return wide.select(*BOROUGH, F.inline(entries))
+    """Facilities per occurring borough and category, zero included; names compare as exact text."""
+    located = fac.where(F.col("stadtbezirk").isNotNull())
+    grid = located.select(*BOROUGH).distinct().select(
+        *BOROUGH, F.explode(F.array(*[F.lit(c) for c in cats]).cast("array<string>")).alias("kategorie"))
+    counts = located.groupBy(*BOROUGH, "kategorie").agg(F.count(F.lit(1)).alias("anzahl"))
+    return null_safe_join(grid, counts, [*BOROUGH, "kategorie"], "left").select(
+        *BOROUGH, "kategorie", F.coalesce("anzahl", F.lit(0)).cast("long").alias("anzahl"))
 
 
 def facility_district_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,15 +72,15 @@ def facility_category_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_ratio(facility_district_counts(spark, tables_dir))
 
 
-def co_location(fac: DataFrame, cats: list[str]) -> DataFrame:
-    """Pearson r between category count vectors over a city's boroughs, all pairs in one pass."""
-    wide = borough_grid(fac, cats).select(*BOROUGH, *[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(cats)])
-    names = [f"_c{i}" for i in range(len(cats))]
-    corr = correlation_matrix(wide, ["ort"], names, "kategorie_a", "kategorie_b")
-    lookup = F.create_map(*[x for i, c in enumerate(cats) for x in (F.lit(f"_c{i}"), F.lit(c))])
-    return corr.select("ort", F.element_at(lookup, F.col("kategorie_a")).alias("kategorie_a"),
-                       F.element_at(lookup, F.col("kategorie_b")).alias("kategorie_b"),
-                       F.col("n_pairs").alias("n_boroughs"), "r")
+def co_location(counts: DataFrame) -> DataFrame:
+    """Pearson r between the counts of two categories over a city's boroughs, for every pair."""
+    first = counts.select(*BOROUGH, F.col("kategorie").alias("kategorie_a"), F.col("anzahl").cast("double").alias("_a"))
+    second = counts.select(*BOROUGH, F.col("kategorie").alias("kategorie_b"), F.col("anzahl").cast("double").alias("_b"))
+    pairs = null_safe_join(first, second, BOROUGH).where(F.col("kategorie_a") <= F.col("kategorie_b"))
+    n, r = pearson(F.col("_a"), F.col("_b"))
+    grouped = pairs.groupBy("ort", "kategorie_a", "kategorie_b").agg(n.cast("long").alias("n_boroughs"), r.alias("r"))
+    itself = (F.col("kategorie_a") == F.col("kategorie_b")) & F.col("r").isNotNull()
+    return grouped.withColumn("r", F.when(itself, F.lit(1.0)).otherwise(F.col("r")))
 
 
 def facility_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +94,6 @@ def run_facility_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     fac = facilities(spark, tables_dir)
     cats = categories(fac)
     target = output_dir(spark, "facility-mix", out_dir)
-    if target is None:
-        return co_location(fac, cats)
     write_parquet(fac, f"{target}/facilities")
     fac = spark.read.parquet(f"{target}/facilities")
     write_parquet(category_counts(fac), f"{target}/category_counts")
@@ -110,7 +101,7 @@ def run_facility_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                   f"{target}/null_profile")
     write_parquet(district_counts(fac, cats), f"{target}/district_counts")
     write_parquet(category_ratio(spark.read.parquet(f"{target}/district_counts")), f"{target}/category_ratio")
-    write_parquet(co_location(fac, cats), f"{target}/co_location")
+    write_parquet(co_location(spark.read.parquet(f"{target}/district_counts")), f"{target}/co_location")
     return spark.read.parquet(f"{target}/co_location")
 
 

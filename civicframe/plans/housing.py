@@ -7,7 +7,7 @@ housing-supply table as German-formatted text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions.numbers import german_decimal
@@ -165,9 +165,9 @@ def affordability_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     districts = district_land_value_median(spark, tables_dir)
     municipalities = municipality_land_value_median(spark, tables_dir)
     cheapest = cheapest_areas(districts, municipalities)
-    concentration = top_k_per_group(
-        nationality_top3_share(spark, tables_dir).where(F.col("top3_share").isNotNull()),
-        ["blatt"], [F.col("top3_share").desc(), F.col("stadtteil_code"), F.col("stadtteil_name")], 10)
+    highest = Window.partitionBy("blatt").orderBy(F.col("top3_share").desc(), "stadtteil_code", "stadtteil_name")
+    concentration = (nationality_top3_share(spark, tables_dir).where(F.col("top3_share").isNotNull())
+                     .withColumn("rank", F.row_number().over(highest)))
     return json_sections({
         "cheapest_districts": (cheapest.where("level = 'district'"), ["gena", "rank"]),
         "cheapest_municipalities": (cheapest.where("level = 'municipality'"), ["rank"]),
@@ -183,8 +183,6 @@ def run_affordability_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     require_rows(land_value_zones(spark, tables_dir), "no land-value zone with a price in the landed pages")
     sections = affordability_sections(spark, tables_dir)
     target = output_dir(spark, "affordability", out_dir)
-    if target is None:
-        return sections
     write_parquet(land_value_zones(spark, tables_dir), f"{target}/zones")
     write_parquet(district_land_value_median(spark, tables_dir), f"{target}/district_medians")
     write_parquet(municipality_land_value_median(spark, tables_dir), f"{target}/municipality_medians")

@@ -7,6 +7,9 @@ number), never by name, because names differ in case and footnote marks.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -175,52 +178,50 @@ def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(not_null(MODEL_FEATURES + [MODEL_LABEL]))
 
 
-_FORESTS: dict[tuple, tuple] = {}
+class ShareForest(NamedTuple):
+    """A fitted forest, the folder it is saved in and the rows it was made from."""
 
+    model: PipelineModel
+    path: str
+    rows: DataFrame
 
-def share_forest(spark: SparkSession, tables_dir: str, model_dir: str | None = None):
-    """Fit (once per session and input) and save the share forest.
 
-    Returns (model, saved path or None, model rows).
-    """
-    key = (id(spark), tables_dir)
-    if key in _FORESTS:
-        return _FORESTS[key]
+def share_forest(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> ShareForest:
+    """Fit and save the share forest; a job that needs it more than once passes it on."""
     rows = cut_lineage(model_rows(spark, tables_dir))
     model = fit_forest(rows.where(F.col("split") == "train"), MODEL_FEATURES, MODEL_LABEL,
                        trees=300, depth=8, seed=42)
-    target = output_dir(spark, "share-forest", model_dir)
-    path = None
-    if target is not None:
-        path = f"{target}/forest"
-        model.write().overwrite().save(path)
-    _FORESTS[key] = (model, path, rows)
-    return _FORESTS[key]
-
-
-def share_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hold-out predictions of the share forest: actual and predicted per test row."""
-    model, _, rows = share_forest(spark, tables_dir)
-    test = rows.where(F.col("split") == "test")
-    pred = predict_forest(model, test, MODEL_FEATURES)
+    path = f"{output_dir(spark, 'share-forest', model_dir)}/forest"
+    model.write().overwrite().save(path)
+    return ShareForest(model, path, rows)
+
+
+def holdout_predictions(forest: ShareForest) -> DataFrame:
+    """Actual and predicted share per test row."""
+    test = forest.rows.where(F.col("split") == "test")
+    pred = predict_forest(forest.model, test, MODEL_FEATURES)
     return pred.select(*MODEL_KEY, F.col(MODEL_LABEL).alias("actual"), "predicted")
 
 
-def share_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hold-out MAE and R² of the forest."""
-    return regression_scores(share_forest_model(spark, tables_dir), [], "actual", "predicted")
+def share_forest_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hold-out predictions of the share forest; writes its MAE and R² as ``forest_scores``."""
+    predictions = cut_lineage(holdout_predictions(share_forest(spark, tables_dir)))
+    write_parquet(regression_scores(predictions, [], "actual", "predicted"),
+                  f"{output_dir(spark, 'share-forest', out_dir)}/forest_scores")
+    return predictions
 
 
-def forest_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attributions(forest: ShareForest) -> DataFrame:
     """Per training row and feature, the forest's path-dependent Shapley value."""
-    model, path, rows = share_forest(spark, tables_dir)
-    if path is None:
-        raise ValueError("attributions need a saved forest: configure a checkpoint folder")
-    tables = leaf_tables(spark, path, len(MODEL_FEATURES))
-    train = rows.where(F.col("split") == "train")
+    tables = leaf_tables(forest.rows.sparkSession, forest.path, len(MODEL_FEATURES))
+    train = forest.rows.where(F.col("split") == "train")
     return tree_attributions(train, MODEL_KEY, MODEL_FEATURES, tables)
 
 
+def forest_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attributions(share_forest(spark, tables_dir))
+
+
 def attribution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_abs_ranking(forest_attributions(spark, tables_dir))
 
@@ -233,16 +234,15 @@ def run_service_coverage_job(spark: SparkSession, tables_dir: str, out_dir: str
     nearest distances, forest scores and the attribution summary; returns coverage."""
     coverage = coverage_table(spark, tables_dir)
     target = output_dir(spark, "service-coverage", out_dir)
-    if target is None:
-        return coverage
     write_parquet(migration_share_by_year(spark, tables_dir), f"{target}/migration_share_by_year")
     write_parquet(coverage.orderBy(F.col("migration_share").desc_nulls_last(), *DISTRICT),
                   f"{target}/coverage")
     write_parquet(top_districts_history(spark, tables_dir), f"{target}/top_districts_history")
     write_parquet(share_trend_fit(spark, tables_dir), f"{target}/share_trend_fit")
     write_parquet(nearest_service_distance(spark, tables_dir), f"{target}/nearest_service_distance")
-    write_parquet(share_forest_scores(spark, tables_dir), f"{target}/forest_scores")
-    write_parquet(attribution_summary(spark, tables_dir), f"{target}/attribution_summary")
+    forest = share_forest(spark, tables_dir)
+    write_parquet(regression_scores(holdout_predictions(forest), [], "actual", "predicted"), f"{target}/forest_scores")
+    write_parquet(mean_abs_ranking(attributions(forest)), f"{target}/attribution_summary")
     return spark.read.parquet(f"{target}/coverage")
 
 

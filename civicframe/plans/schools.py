@@ -62,8 +62,6 @@ def run_school_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Writes the cleaned table, summary statistics and the rankings; returns the table."""
     composition = school_composition(spark, tables_dir)
     target = output_dir(spark, "schools", out_dir)
-    if target is None:
-        return composition
     write_parquet(composition, f"{target}/cleaned")
     composition = spark.read.parquet(f"{target}/cleaned")
     stats = describe(composition, ["schuljahr", "stadt"], ["total_students", *COUNTS])

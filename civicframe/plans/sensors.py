@@ -23,7 +23,7 @@ from civicframe.plans.common import output_dir, write_parquet
 from civicframe.session import cut_lineage
 from civicframe.sources.delimited import write_delimited
 from civicframe.sources.tables import read_table
-from civicframe.sources.versioned import read_latest, write_next
+from civicframe.sources.versioned import add_distinct, read_latest, write_next
 
 DEVICE = "device_id"
 MEASURES = {"temperature": "lufttemperatur", "humidity": "relative_luftfeuchtigkeit",
@@ -107,7 +107,7 @@ def merge_readings(spark: SparkSession, raw: DataFrame, sites: DataFrame, table_
     measurement day; re-running on the same input gives the same rows.
     """
     if quarantine_path:
-        quarantined(raw).write.mode("append").parquet(quarantine_path)
+        add_distinct(quarantined(raw), quarantine_path)
     current = read_latest(spark, table_path)
     incoming = ingest(raw, sites)
     if current is not None:
@@ -234,8 +234,6 @@ def run_sensor_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     scores, least trusted first, as a delimited file; returns the scores."""
     target = output_dir(spark, "sensor-health", out_dir)
     readings = stored_readings(spark, tables_dir)
-    if target is None:
-        return quality_scores(cut_lineage(robust_scores(readings)))
     scored = robust_scores(readings).withColumn("day", utc_day(F.col("measured_at")))
     write_parquet(scored, f"{target}/readings", ["day"], cluster_by=[DEVICE, "measured_at"])
     scored = spark.read.parquet(f"{target}/readings").drop("day")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,8 +19,10 @@ _VERSION = re.compile(r"/version=([0-9]+)/")
 def _versions(spark: SparkSession, path: str) -> list[int]:
     try:
         files = spark.read.parquet(path).inputFiles()
-    except Exception:  # no table yet
-        return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # no table yet
     return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
 
 
@@ -42,3 +45,9 @@ def write_next(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/version={nxt}")
     return nxt
+
+
+def add_distinct(rows: DataFrame, path: str) -> None:
+    """Add rows to a snapshot table that keeps each row once, so adding the same rows again changes nothing."""
+    current = read_latest(rows.sparkSession, path)
+    write_next((rows if current is None else current.unionByName(rows)).distinct(), path)

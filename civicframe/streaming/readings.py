@@ -75,15 +75,15 @@ def start_readings_stream(spark: SparkSession, landing_dir: str, sites: DataFram
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         quarantined(batch).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch_id={batch_id}")
-        fresh = enrich(winning_records(typed_records(batch)), sites)
-        (fresh.withColumn("day", utc_day(F.col("measured_at")))
-              .write.mode("overwrite").partitionBy("day").parquet(f"{table_dir}/readings/batch_id={batch_id}"))
+        fresh = enrich(winning_records(typed_records(batch)), sites).withColumn("day", utc_day(F.col("measured_at")))
+        (fresh.write.mode("overwrite").partitionBy("day").parquet(f"{table_dir}/readings/batch_id={batch_id}"))
         if hourly:
-            touched = (spark.read.parquet(f"{table_dir}/readings/batch_id={batch_id}")
+            # A batch without a valid instant leaves no file to take the schema from.
+            touched = (spark.read.schema(fresh.schema).parquet(f"{table_dir}/readings/batch_id={batch_id}")
                        .select("device_id", utc_hour(F.col("measured_at")).alias("hour_start"), "day")
                        .distinct().persist())
             days = [r[0] for r in touched.select("day").distinct().collect()]
-            current = read_readings_table(spark, table_dir, upto_batch=batch_id, days=days)
+            current = read_readings_table(spark, table_dir, upto_batch=batch_id, days=days) if days else fresh
             hours = hourly_aggregates(current).join(touched.select("device_id", "hour_start"),
                                                     ["device_id", "hour_start"], "left_semi")
             hours.write.mode("overwrite").parquet(f"{table_dir}/hourly/batch_id={batch_id}")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from civicframe.plans import accidents, daily, facilities, housing, population, schools, sensors
 from civicframe.plans import sql as result_sql
 from civicframe.session import checkpoint_root
+from civicframe.sources.versioned import read_latest
 
 MODULES = [accidents, schools, housing, population, daily, facilities, sensors]
 
@@ -117,7 +118,7 @@ def test_reading_merges_equal_one_pass(spark, small_tables):
     assert merged.exceptAll(once).isEmpty() and once.exceptAll(merged).isEmpty()
     again = sensors.merge_readings(spark, raw.where(F.col("empfangen_am") > cut), sites, table)
     assert again.exceptAll(once).isEmpty() and once.exceptAll(again).isEmpty()
-    bad = spark.read.parquet(f"{table}-quarantine")
+    bad = read_latest(spark, f"{table}-quarantine")
     assert bad.where(F.col("reason").isNull()).isEmpty()
 
 
