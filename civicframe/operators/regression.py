@@ -1,7 +1,7 @@
 """Many small least-squares fits at once.
 
-Training rows are reduced in Spark to per-group moments (sums and sums of
-products); each group's p × p system is then solved in a vectorised
+Training rows are reduced in Spark to per-group moments (means and sums of
+centred products); each group's p × p system is then solved in a vectorised
 ``mapInPandas`` over the one-row-per-group moment table, and coefficients are
 joined back to score the test rows.  Nothing but p² numbers per group leaves
 the aggregation.
@@ -15,19 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from civicframe.operators.keys import null_safe_join
+
 
 def moments(train: DataFrame, keys: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
-    """n, feature sums, label sum, and sums of feature products with features and label."""
-    f = [F.col(c).cast("double") for c in features]
-    y = F.col(label).cast("double")
-    p = len(f)
-    prods = [F.sum(f[i] * f[j]) for i in range(p) for j in range(p)]
-    return train.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_train"),
-        F.array(*[F.sum(c) for c in f]).alias("_sx"),
-        F.sum(y).alias("_sy"),
-        F.array(*prods).alias("_sxx"),
-        F.array(*[F.sum(c * y) for c in f]).alias("_sxy"))
+    """n, the means, and the sums of centred products: of feature pairs (upper triangle) and with the label.
+
+    Centring first keeps the precision of large, nearly constant features,
+    which a difference of plain sums would lose.
+    """
+    columns = [*features, label]
+    means = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_train"),
+                                     F.array(*[F.avg(F.col(c).cast("double")) for c in columns]).alias("_means"))
+    centred = null_safe_join(train.select(*keys, *columns), means, keys)
+    centred = centred.select(*keys, "n_train", "_means", *[
+        (F.col(c).cast("double") - F.col("_means")[i]).alias(f"_c{i}") for i, c in enumerate(columns)])
+    p = len(features)
+    pairs = [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")) for i in range(p) for j in range(i, p)]
+    return centred.groupBy(*keys).agg(
+        F.first("n_train").alias("n_train"), F.first("_means").alias("_means"), F.array(*pairs).alias("_sxx"),
+        F.array(*[F.sum(F.col(f"_c{i}") * F.col(f"_c{p}")) for i in range(p)]).alias("_sxy"))
 
 
 def solve_linear(mom: DataFrame, keys: Sequence[str], n_features: int, ridge: float | None) -> DataFrame:
@@ -51,12 +58,11 @@ def solve_linear(mom: DataFrame, keys: Sequence[str], n_features: int, ridge: fl
 
         for pdf in batches:
             intercepts, coefs = [], []
-            for n, sx, sy, sxx, sxy in zip(pdf["n_train"], pdf["_sx"], pdf["_sy"], pdf["_sxx"], pdf["_sxy"]):
-                sx = np_.asarray(sx, dtype=float)
-                mx, my = sx / n, sy / n
-                c = np_.asarray(sxx, dtype=float).reshape(p, p) - n * np_.outer(mx, mx)
-                c = (c + c.T) / 2
-                cy = np_.asarray(sxy, dtype=float) - n * mx * my
+            for means, sxx, cy in zip(pdf["_means"], pdf["_sxx"], pdf["_sxy"]):
+                mx, my = means[:p], means[p]
+                c = np_.zeros((p, p))
+                c[np_.triu_indices(p)] = sxx
+                c = np_.triu(c) + np_.triu(c, 1).T
                 if alpha is None:
                     w = np_.linalg.pinv(c, hermitian=True) @ cy
                 else:

@@ -18,6 +18,7 @@ from civicframe.operators.series import (counter_drops, lagged_correlation, miss
                                          pct_change, repair_counters, rolling_mean)
 from civicframe.operators.stats import correlation_matrix
 from civicframe.plans.common import output_dir, write_parquet
+from civicframe.session import saved
 from civicframe.sources.tables import read_table
 from civicframe.sources.versioned import add_distinct, read_latest, write_next
 
@@ -86,6 +87,13 @@ def merge_reports_into(spark: SparkSession, raw: DataFrame, table_path: str,
     write_next(merged, table_path)
     return read_latest(spark, table_path)
 
+
+def run_merge_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merges the landed reports into the ``merged`` table, invalid dates into ``quarantine``; returns the table."""
+    target = output_dir(spark, "daily-reports", out_dir)
+    return merge_reports_into(spark, read_table(spark, tables_dir, "daily_reports"),
+                              f"{target}/merged", f"{target}/quarantine")
+
 # ---------------------------------------------------------------- clean
 
 
@@ -127,6 +135,14 @@ def daily_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = typed_reports(read_table(spark, tables_dir, "daily_reports"))
     return cleaning_report(typed, counter_drops(latest_per_day(typed), [REGION], "date", CUMULATIVE))
 
+
+def run_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the cleaned series and the cleaning report; returns the series."""
+    target = output_dir(spark, "daily-clean", out_dir)
+    write_parquet(daily_reports_clean(spark, tables_dir), f"{target}/clean")
+    write_parquet(daily_cleaning_report(spark, tables_dir), f"{target}/cleaning_report")
+    return spark.read.parquet(f"{target}/clean")
+
 # ---------------------------------------------------------------- explore
 
 
@@ -221,20 +237,26 @@ def backtest_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baselines(folds_frame(spark, tables_dir))
 
 
-def linear_backtest(folds: DataFrame, model: str, ridge: float | None) -> DataFrame:
+def fold_moments(folds: DataFrame) -> DataFrame:
+    """The training rows' moments per region and fold; both linear models are solved from them."""
+    return moments(folds.where(F.col("role") == "train"), [REGION, "fold"], FEATURES, "label")
+
+
+def linear_backtest(folds: DataFrame, sums: DataFrame, model: str, ridge: float | None) -> DataFrame:
     keys = [REGION, "fold"]
-    fits = solve_linear(moments(folds.where(F.col("role") == "train"), keys, FEATURES, "label"),
-                        keys, len(FEATURES), ridge)
+    fits = solve_linear(sums, keys, len(FEATURES), ridge)
     pred = predict_linear(folds.where(F.col("role") == "test"), fits, keys, FEATURES)
     return score(pred, F.lit(model), "prediction", with_train=True)
 
 
 def backtest_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return linear_backtest(folds_frame(spark, tables_dir), "linear", None)
+    folds = folds_frame(spark, tables_dir)
+    return linear_backtest(folds, fold_moments(folds), "linear", None)
 
 
 def backtest_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return linear_backtest(folds_frame(spark, tables_dir), "ridge", RIDGE_ALPHA)
+    folds = folds_frame(spark, tables_dir)
+    return linear_backtest(folds, fold_moments(folds), "ridge", RIDGE_ALPHA)
 
 
 def leaderboard(scores: DataFrame) -> DataFrame:
@@ -246,10 +268,11 @@ def leaderboard(scores: DataFrame) -> DataFrame:
 
 def fold_scores(folds: DataFrame) -> DataFrame:
     base = baselines(folds)
+    sums = saved(fold_moments(folds), "fold-moments")
     cols = [REGION, "fold", "model", "n_test", "mae", "mape"]
     return (base.select(*cols)
-            .unionByName(linear_backtest(folds, "linear", None).select(*cols))
-            .unionByName(linear_backtest(folds, "ridge", RIDGE_ALPHA).select(*cols)))
+            .unionByName(linear_backtest(folds, sums, "linear", None).select(*cols))
+            .unionByName(linear_backtest(folds, sums, "ridge", RIDGE_ALPHA).select(*cols)))
 
 
 def run_daily_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -35,19 +35,29 @@ def land_value_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
         "layer_id", "gena_filter", "seite", "feature_index", "gena", "ortst", "plz", "brwznr", "brw")
 
 
-def checked_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    zones = land_value_zones(spark, tables_dir)
-    return require_rows(zones, "no land-value zone with a price in the landed pages")
+def run_zone_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the zone table and returns it; fails when no page holds a priced zone."""
+    path = f"{output_dir(spark, 'land-values', out_dir)}/zones"
+    write_parquet(land_value_zones(spark, tables_dir), path)
+    return require_rows(spark.read.parquet(path), "no land-value zone with a price in the landed pages")
+
+
+def district_medians(zones: DataFrame) -> DataFrame:
+    named = zones.where(F.col("gena").isNotNull() & F.col("ortst").isNotNull())
+    return exact_quantiles(named, ["gena", "ortst"], "brw", {"median_brw": 0.5}, count_name="n_zones")
+
+
+def municipality_medians(zones: DataFrame) -> DataFrame:
+    return exact_quantiles(zones.where(F.col("gena").isNotNull()), ["gena"], "brw", {"median_brw": 0.5},
+                           count_name="n_zones")
 
 
 def district_land_value_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    zones = land_value_zones(spark, tables_dir).where(F.col("gena").isNotNull() & F.col("ortst").isNotNull())
-    return exact_quantiles(zones, ["gena", "ortst"], "brw", {"median_brw": 0.5}, count_name="n_zones")
+    return district_medians(land_value_zones(spark, tables_dir))
 
 
 def municipality_land_value_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    zones = land_value_zones(spark, tables_dir).where(F.col("gena").isNotNull())
-    return exact_quantiles(zones, ["gena"], "brw", {"median_brw": 0.5}, count_name="n_zones")
+    return municipality_medians(land_value_zones(spark, tables_dir))
 
 
 def approx_land_value_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,10 +146,13 @@ def crime_totals_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     return docs.where(run.isNotNull()).select("dokument", "stadt", "jahr", total.alias("total_crimes"))
 
 
-def crime_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals = crime_totals_from_reports(spark, tables_dir)
+def crime_trend(totals: DataFrame) -> DataFrame:
     return linear_forecast(totals, ["stadt"], "jahr", "total_crimes", ahead=2)
 
+
+def crime_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crime_trend(crime_totals_from_reports(spark, tables_dir))
+
 # ---------------------------------------------------------------- supply
 
 
@@ -153,44 +166,48 @@ def housing_supply_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.dropna(subset=["year", "housing_stock", "construction_backlog", "avg_area_sqm"])
 
 
-def backlog_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    supply = housing_supply_clean(spark, tables_dir)
+def backlog_trend(supply: DataFrame) -> DataFrame:
     return linear_forecast(supply, ["stadt"], "year", "construction_backlog", ahead=2)
 
+
+def backlog_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backlog_trend(housing_supply_clean(spark, tables_dir))
+
 # ---------------------------------------------------------------- report
 
 
-def affordability_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def affordability_sections(districts: DataFrame, municipalities: DataFrame, records: DataFrame, crimes: DataFrame,
+                           supply: DataFrame) -> DataFrame:
     """The housing report's sections, one row each, records as JSON arrays."""
-    districts = district_land_value_median(spark, tables_dir)
-    municipalities = municipality_land_value_median(spark, tables_dir)
     cheapest = cheapest_areas(districts, municipalities)
     highest = Window.partitionBy("blatt").orderBy(F.col("top3_share").desc(), "stadtteil_code", "stadtteil_name")
-    concentration = (nationality_top3_share(spark, tables_dir).where(F.col("top3_share").isNotNull())
+    concentration = (top_share(records).where(F.col("top3_share").isNotNull())
                      .withColumn("rank", F.row_number().over(highest)))
     return json_sections({
         "cheapest_districts": (cheapest.where("level = 'district'"), ["gena", "rank"]),
         "cheapest_municipalities": (cheapest.where("level = 'municipality'"), ["rank"]),
         "municipality_medians": (municipalities, ["gena"]),
         "nationality_concentration": (concentration, ["blatt", "rank"]),
-        "crime_forecast": (crime_trend_forecast(spark, tables_dir), ["stadt", "year"]),
-        "backlog_forecast": (backlog_forecast(spark, tables_dir), ["stadt", "year"]),
+        "crime_forecast": (crime_trend(crimes), ["stadt", "year"]),
+        "backlog_forecast": (backlog_trend(supply), ["stadt", "year"]),
     })
 
 
 def run_affordability_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the zone table, medians, nationality records and the JSON report."""
-    require_rows(land_value_zones(spark, tables_dir), "no land-value zone with a price in the landed pages")
-    sections = affordability_sections(spark, tables_dir)
     target = output_dir(spark, "affordability", out_dir)
-    write_parquet(land_value_zones(spark, tables_dir), f"{target}/zones")
-    write_parquet(district_land_value_median(spark, tables_dir), f"{target}/district_medians")
-    write_parquet(municipality_land_value_median(spark, tables_dir), f"{target}/municipality_medians")
-    write_parquet(nationality_records(spark, tables_dir), f"{target}/nationality_records")
-    write_parquet(crime_totals_from_reports(spark, tables_dir), f"{target}/crime_totals")
-    write_parquet(housing_supply_clean(spark, tables_dir), f"{target}/housing_supply")
-    write_parquet(sections, f"{target}/report_sections")
-    sections = spark.read.parquet(f"{target}/report_sections")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        write_parquet(df, f"{target}/{name}")
+        return spark.read.parquet(f"{target}/{name}")
+
+    zones = run_zone_job(spark, tables_dir, target)
+    sections = written(affordability_sections(
+        written(district_medians(zones), "district_medians"),
+        written(municipality_medians(zones), "municipality_medians"),
+        written(nationality_records(spark, tables_dir), "nationality_records"),
+        written(crime_totals_from_reports(spark, tables_dir), "crime_totals"),
+        written(housing_supply_clean(spark, tables_dir), "housing_supply")), "report_sections")
     write_json_report(sections, f"{target}/report.json")
     return sections
 

@@ -20,16 +20,17 @@ from civicframe.operators.geo import hexbin_cells
 from civicframe.operators.series import previous_value
 from civicframe.operators.stats import approx_quantiles, box_stats, exact_quantiles, null_profile
 from civicframe.plans.common import output_dir, write_parquet
-from civicframe.session import cut_lineage
+from civicframe.session import saved
 from civicframe.sources.delimited import write_delimited
 from civicframe.sources.tables import read_table
-from civicframe.sources.versioned import add_distinct, read_latest, write_next
+from civicframe.sources.versioned import add_distinct, read_latest, read_newest_parts, write_next
 
 DEVICE = "device_id"
 MEASURES = {"temperature": "lufttemperatur", "humidity": "relative_luftfeuchtigkeit",
             "precipitation": "niederschlag", "pressure": "luftdruck"}
 READING_COLUMNS = ["reading_id", "device_id", "measured_at", "received_at", "temperature", "humidity",
                    "precipitation", "pressure", "plz", "strasse", "lat", "lon", "landuse"]
+SCORED_COLUMNS = [DEVICE, "measured_at", "temperature"]
 Z_FACTOR = 0.6745
 Z_THRESHOLD = 3.5
 
@@ -99,23 +100,56 @@ def quarantined(raw: DataFrame) -> DataFrame:
         "reason", F.when(F.col("messdatum").isNull(), "missing instant").otherwise("invalid instant"))
 
 
+def latest_records(rows: DataFrame) -> DataFrame:
+    """Per (device, instant), the record that arrived last, then the largest id."""
+    rest = [c for c in READING_COLUMNS if c not in (DEVICE, "measured_at", "received_at", "reading_id")]
+    best = rows.groupBy(DEVICE, "measured_at").agg(F.max(F.struct("received_at", "reading_id", *rest)).alias("_w"))
+    return best.select(*[F.col("_w").getField(c).alias(c) if c not in (DEVICE, "measured_at") else F.col(c)
+                         for c in READING_COLUMNS])
+
+
 def merge_readings(spark: SparkSession, raw: DataFrame, sites: DataFrame, table_path: str,
                    quarantine_path: str | None = None) -> DataFrame:
     """Merge newly arrived records into the typed reading table by device and instant.
 
-    The reading table is rewritten as a new snapshot partitioned by UTC
-    measurement day; re-running on the same input gives the same rows.
+    The table is partitioned by UTC measurement day and only the days with new
+    records are written again; re-running on the same input gives the same rows.
     """
     if quarantine_path:
         add_distinct(quarantined(raw), quarantine_path)
-    current = read_latest(spark, table_path)
-    incoming = ingest(raw, sites)
-    if current is not None:
-        both = current.select(*READING_COLUMNS).unionByName(incoming)
-        w = Window.partitionBy(DEVICE, "measured_at").orderBy(F.col("received_at").desc(), F.col("reading_id").desc())
-        incoming = both.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-    write_next(incoming.withColumn("day", utc_day(F.col("measured_at"))), table_path, ["day"])
-    return read_latest(spark, table_path).drop("day")
+    day = utc_day(F.col("measured_at"))
+    incoming = saved(ingest(raw, sites).withColumn("day", day), "incoming-readings")
+    if not incoming.isEmpty():
+        current = read_newest_parts(spark, table_path, "day")
+        merged = incoming
+        if current is not None:
+            touched = current.join(incoming.select("day").distinct(), "day", "left_semi")
+            merged = latest_records(touched.unionByName(incoming)).withColumn("day", day)
+        write_next(merged.repartitionByRange("day", DEVICE, "measured_at"), table_path, ["day"])
+    table = read_newest_parts(spark, table_path, "day")
+    return (incoming if table is None else table).select(*READING_COLUMNS)
+
+
+def arrived_since(raw: DataFrame, table: DataFrame | None) -> DataFrame:
+    """Raw records that arrived since the last one merged into ``table``.
+
+    Records received at that very instant count again, which a merge by key
+    doesn't mind; so do records without an arrival time.
+    """
+    last = table.agg(F.max("received_at")).first()[0] if table is not None else None
+    if last is None:
+        return raw
+    return raw.where(F.col("empfangen_am").isNull() | (F.col("empfangen_am") >= F.lit(last)))
+
+
+def run_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merges the records that arrived since the last run into the ``readings`` table, partitioned by UTC
+    day, and invalid instants into ``quarantine``; returns the table."""
+    target = output_dir(spark, "readings-ingest", out_dir)
+    raw = arrived_since(read_table(spark, tables_dir, "sensor_readings"),
+                        read_newest_parts(spark, f"{target}/readings", "day"))
+    return merge_readings(spark, raw, read_table(spark, tables_dir, "sensor_sites"),
+                          f"{target}/readings", f"{target}/quarantine")
 
 
 def readings_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,12 +185,13 @@ def robust_scores(readings: DataFrame, approximate: bool = False) -> DataFrame:
         # fewer than the readings: temperatures repeat.
         counted = readings.where(F.col("temperature").isNotNull()).groupBy(DEVICE, "temperature").agg(
             F.count(F.lit(1)).alias("_copies"))
-        counted = cut_lineage(counted)
+        counted = saved(counted, "temperature-counts")
         med = exact_quantiles(counted, [DEVICE], "temperature", {"_med": 0.5}, count_name="_n", weight="_copies")
         devs = counted.join(med.select(DEVICE, "_med"), DEVICE).select(
             DEVICE, F.abs(F.col("temperature") - F.col("_med")).alias("_absdev"), "_copies")
         mad = exact_quantiles(devs, [DEVICE], "_absdev", {"_mad": 0.5}, count_name="_n", weight="_copies")
-    centre = med.select(DEVICE, "_med").join(mad.select(DEVICE, "_mad"), DEVICE, "left")
+    # One row per device; as a table its size is known when the join below is planned.
+    centre = saved(med.select(DEVICE, "_med").join(mad.select(DEVICE, "_mad"), DEVICE, "left"), "device-centres")
     scored = readings.join(centre, DEVICE, "left")
     z = (F.when(F.col("_mad") == 0, F.lit(0.0))
           .when(F.col("temperature").isNotNull(),
@@ -165,22 +200,23 @@ def robust_scores(readings: DataFrame, approximate: bool = False) -> DataFrame:
         "is_anomaly", F.coalesce(F.abs(F.col("zscore")) >= Z_THRESHOLD, F.lit(False)))
 
 
-def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed readings, materialised once in the checkpoint folder.
+def stored_readings(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The given columns of the typed readings, written once to the checkpoint folder.
 
     The scoring steps read them several times (median, deviations, MAD,
     differences); parsing and deduplicating the raw feed once is cheaper.
     """
-    return cut_lineage(readings_ingest(spark, tables_dir))
+    return saved(readings_ingest(spark, tables_dir).select(*columns), "typed-readings")
 
 
 def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = robust_scores(stored_readings(spark, tables_dir))
+    scored = robust_scores(stored_readings(spark, tables_dir, SCORED_COLUMNS))
     return scored.select(DEVICE, "measured_at", "temperature", "zscore", "is_anomaly")
 
 
 def postcode_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = robust_scores(stored_readings(spark, tables_dir)).where(F.col("plz").isNotNull())
+    readings = stored_readings(spark, tables_dir, [DEVICE, "temperature", "plz"])
+    scored = robust_scores(readings).where(F.col("plz").isNotNull())
     g = scored.groupBy("plz").agg(F.count(F.lit(1)).alias("n_readings"),
                                   F.count_if("is_anomaly").alias("n_anomalies"),
                                   F.count_distinct(DEVICE).alias("n_devices"))
@@ -220,12 +256,12 @@ def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_scores(cut_lineage(robust_scores(stored_readings(spark, tables_dir))))
+    return quality_scores(robust_scores(stored_readings(spark, tables_dir, SCORED_COLUMNS)))
 
 
 def approx_sensor_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trust scores with sketch medians: cheap for devices with tens of millions of rows."""
-    scored = cut_lineage(robust_scores(stored_readings(spark, tables_dir), approximate=True))
+    scored = robust_scores(stored_readings(spark, tables_dir, SCORED_COLUMNS), approximate=True)
     return quality_scores(scored, approximate=True)
 
 
@@ -233,7 +269,7 @@ def run_sensor_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Writes typed readings with land use and anomaly flags (by UTC day) and the
     scores, least trusted first, as a delimited file; returns the scores."""
     target = output_dir(spark, "sensor-health", out_dir)
-    readings = stored_readings(spark, tables_dir)
+    readings = stored_readings(spark, tables_dir, READING_COLUMNS)
     scored = robust_scores(readings).withColumn("day", utc_day(F.col("measured_at")))
     write_parquet(scored, f"{target}/readings", ["day"], cluster_by=[DEVICE, "measured_at"])
     scored = spark.read.parquet(f"{target}/readings").drop("day")
@@ -256,8 +292,24 @@ def current_of(readings: DataFrame) -> DataFrame:
                                  for c in ["reading_id", "measured_at", "received_at", *rest]])
 
 
-def current_readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_of(readings_ingest(spark, tables_dir))
+def current_records(typed: DataFrame) -> DataFrame:
+    """Per device, its current record straight from the typed ones: a single grouped max.
+
+    The order is that of ``winning_records`` below the instant, so no
+    deduplication by instant is needed first.  Null instants sort lowest.
+    """
+    rest = [c for c in typed.columns if c not in (DEVICE, "measured_at", "received_at", "reading_id")]
+    order = ["measured_at", "received_at", "reading_id", *rest]
+    best = typed.groupBy(DEVICE).agg(F.max(F.struct(*order)).alias("_c"))
+    return best.select(DEVICE, *[F.col("_c").getField(c).alias(c) for c in order]).where(
+        F.col("measured_at").isNotNull())
+
+
+def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's current reading with the fields of its site."""
+    current = enrich(current_records(typed_records(read_table(spark, tables_dir, "sensor_readings"))),
+                     read_table(spark, tables_dir, "sensor_sites"))
+    return current.select(DEVICE, *[c for c in READING_COLUMNS if c != DEVICE])
 
 
 def upsert_current(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
@@ -268,15 +320,21 @@ def upsert_current(spark: SparkSession, readings: DataFrame, table_path: str) ->
     return read_latest(spark, table_path)
 
 
+def run_current_values_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merges the devices' current readings into the ``current`` table and returns it."""
+    target = output_dir(spark, "current-readings", out_dir)
+    return upsert_current(spark, current_readings(spark, tables_dir), f"{target}/current")
+
+
 def postcode_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_readings_upsert(spark, tables_dir).where(
+    cur = current_readings(spark, tables_dir).where(
         F.col("plz").isNotNull() & F.col("temperature").isNotNull())
     return cur.groupBy("plz").agg(F.count(F.lit(1)).alias("n_devices"),
                                   F.avg("temperature").alias("mean_temperature"))
 
 
 def landuse_temperature_box(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_readings_upsert(spark, tables_dir).where(F.col("temperature").isNotNull())
+    cur = current_readings(spark, tables_dir).where(F.col("temperature").isNotNull())
     box = box_stats(cur, ["landuse"], "temperature")
     # Comparing classes needs at least two of them; the box table has one row per class.
     classes = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
@@ -284,7 +342,7 @@ def landuse_temperature_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def temperature_hexbin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_readings_upsert(spark, tables_dir).where(
+    cur = current_readings(spark, tables_dir).where(
         F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("temperature").isNotNull())
     cells = hexbin_cells(cur, "lon", "lat", gridsize=25)
     return cells.groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("n_points"),

@@ -3,6 +3,9 @@
 A merge reads the latest snapshot, combines it with new rows and writes the
 next snapshot; nothing is deleted, and re-running a merge on the same input
 writes a snapshot with the same rows.  Readers take the latest snapshot.
+
+A large table is partitioned, e.g. by day, and a merge writes only the
+partitions it touches; readers then take each partition's newest snapshot.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"/version=([0-9]+)/")
@@ -35,6 +39,18 @@ def read_latest(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.parquet(f"{path}/version={versions[-1]}")
 
 
+def read_newest_parts(spark: SparkSession, path: str, part: str) -> DataFrame | None:
+    """Per value of the partition column ``part``, the rows of its newest snapshot; None without a table.
+
+    The newest numbers come from folder names, and joining them prunes the older folders.
+    """
+    if not _versions(spark, path):
+        return None
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy(part).agg(F.max("version").alias("version"))
+    return rows.join(newest, [part, "version"]).drop("version")
+
+
 def write_next(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as the next snapshot and return its number."""
     spark = df.sparkSession

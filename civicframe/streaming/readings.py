@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from civicframe.functions.dates import utc_day, utc_hour
-from civicframe.plans.sensors import READING_COLUMNS, enrich, quarantined, typed_records, winning_records
+from civicframe.plans.sensors import (READING_COLUMNS, enrich, latest_records, quarantined, typed_records,
+                                      winning_records)
 
 RAW_SCHEMA = StructType([
     StructField("reading_id", LongType()), StructField("device_id", StringType()),
@@ -39,15 +40,6 @@ def hourly_aggregates(readings: DataFrame) -> DataFrame:
         F.max(t).alias("max_temperature"))
 
 
-def latest_records(rows: DataFrame) -> DataFrame:
-    """Per (device, instant), the record that arrived last, then the largest id."""
-    rest = [c for c in READING_COLUMNS if c not in ("device_id", "measured_at", "received_at", "reading_id")]
-    best = rows.groupBy("device_id", "measured_at").agg(
-        F.max(F.struct("received_at", "reading_id", *rest)).alias("_w"))
-    return best.select(*[F.col("_w").getField(c).alias(c) if c not in ("device_id", "measured_at") else F.col(c)
-                         for c in READING_COLUMNS])
-
-
 def read_readings_table(spark: SparkSession, table_dir: str, upto_batch: int | None = None,
                         days: list | None = None) -> DataFrame:
     rows = spark.read.parquet(f"{table_dir}/readings")

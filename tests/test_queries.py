@@ -209,7 +209,7 @@ def test_delimited_round_trip(spark, odd_tables):
 
 
 def test_land_value_medians_brute_force(spark, small_tables):
-    zones = housing.checked_zones(spark, small_tables).toPandas()
+    zones = housing.run_zone_job(spark, small_tables).toPandas()
     got = {(r["gena"], r["ortst"]): r["median_brw"]
            for r in housing.district_land_value_median(spark, small_tables).collect()}
     for (gena, ortst), part in zones.dropna(subset=["brw"]).groupby(["gena", "ortst"]):
