@@ -150,14 +150,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     is null when no member has one.
     """
     ids = saved(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    prints = saved(ids.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "prints")
+    prints = saved(ids.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"), F.count("*").alias("copies")),
+                   "prints")
     labels = saved(connected_components(close_pairs(prints.select("fingerprint"), max_distance)), "labels")
     linked = labels.withColumnRenamed("node", "fingerprint").join(prints, "fingerprint")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = linked.join(smallest, "component").select("fingerprint", "component_id")
     groups = (prints.join(linked, "fingerprint", "left")
-              .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return ids.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+              .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"), "copies"))
+    # Fewer than 1,000 fingerprints can each hold over a thousandth of the rows.  That bounds the broadcast,
+    # and the copies of one text needn't meet in one task.
+    rows = prints.agg(F.sum("copies")).first()[0] or 0
+    popular = F.broadcast(groups.filter(F.col("copies") * 1000 > rows))
+    others = ids.join(popular, "fingerprint", "left_anti").join(groups, "fingerprint")
+    return ids.join(popular, "fingerprint").unionByName(others).select(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
