@@ -66,6 +66,15 @@ def landuse_class(street: Column) -> Column:
             .otherwise(F.lit("urban")))
 
 
+def recode(value: Column, names: dict[str, str], default: str | None = None) -> Column:
+    """Replace exact values by ``names``; others become ``default``, or stay as they are without one."""
+    rest = value if default is None else F.when(value.isNotNull(), F.lit(default))
+    if not names:
+        return rest
+    lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(names.items())])
+    return F.coalesce(F.try_element_at(lookup, value), rest)
+
+
 def code_and_name(label: Column):
     """Split ``'011 Name'`` into the numeric code 11 and ``'Name'``.
 

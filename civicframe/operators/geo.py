@@ -84,6 +84,56 @@ def nearest_neighbour_km(points: DataFrame, pid: str, lat: str, lon: str,
     return pts.join(located, ["_lat", "_lon"]).select(F.col("_id").alias(pid), F.col("_nearest").alias("nearest_km"))
 
 
+# Cell sizes of the area index are powers of two of a degree, from about 100 m up to the whole globe.
+AREA_LEVELS = (-10, 9)
+
+
+def points_in_areas(points: DataFrame, pid: str, areas: DataFrame, keys: Sequence[str], boundary: str,
+                    lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Which areas each point lies in: (pid, keys), one row per point and area.
+
+    ``boundary`` is an array of (lat, lon) structs, a ring of straight edges in
+    degrees whose last point joins its first; points lacking a coordinate are
+    skipped.  A point is inside when an odd number of edges pass east of it.
+
+    An area is registered in the cells its bounding box touches, at the level
+    whose cells are as large as the box, so at most four; a point asks its cell
+    of each level.  Only those pairs are tested.
+    """
+    ring = F.filter(boundary, lambda p: p["lat"].isNotNull() & p["lon"].isNotNull())
+    rings = areas.select(*keys, ring.alias("_ring")).where(F.size("_ring") > 0)
+    turned = F.concat(F.slice("_ring", 2, F.size("_ring")), F.slice("_ring", 1, 1))
+    edges = F.zip_with("_ring", turned, lambda a, b: F.struct(
+        a["lat"].alias("lat1"), a["lon"].alias("lon1"), b["lat"].alias("lat2"), b["lon"].alias("lon2")))
+    boxes = rings.select(*keys, edges.alias("_edges"), *[
+        end(F.col(f"_ring.{c}")).alias(f"_{c}_{name}")
+        for c in ("lat", "lon") for name, end in (("min", F.array_min), ("max", F.array_max))])
+    extent = F.greatest(F.col("_lat_max") - F.col("_lat_min"), F.col("_lon_max") - F.col("_lon_min"),
+                        F.lit(2.0 ** AREA_LEVELS[0]))
+    level = F.least(F.ceil(F.log2(extent)), F.lit(AREA_LEVELS[1])).cast("int")
+
+    def cell(value: Column) -> Column:
+        return F.floor(value / F.pow(F.lit(2.0), F.col("_level"))).cast("long")
+
+    homes = boxes.withColumn("_level", level)
+    for c in ("lat", "lon"):
+        touched = F.sequence(cell(F.col(f"_{c}_min")), cell(F.col(f"_{c}_max")))
+        homes = homes.withColumn(f"_{c}_cell", F.explode(touched))
+    asks = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        F.col(pid), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
+        F.explode(F.sequence(F.lit(AREA_LEVELS[0]), F.lit(AREA_LEVELS[1]))).alias("_level")).select(
+        "*", cell(F.col("_lat")).alias("_lat_cell"), cell(F.col("_lon")).alias("_lon_cell"))
+
+    def passes_east(e: Column) -> Column:
+        crosses = (e["lat1"] <= F.col("_lat")) != (e["lat2"] <= F.col("_lat"))
+        share = F.try_divide(F.col("_lat") - e["lat1"], e["lat2"] - e["lat1"])
+        return crosses & (e["lon1"] + share * (e["lon2"] - e["lon1"]) > F.col("_lon"))
+
+    near = asks.join(homes.select(*keys, "_edges", "_level", "_lat_cell", "_lon_cell"),
+                     ["_level", "_lat_cell", "_lon_cell"])
+    return near.where(F.size(F.filter("_edges", passes_east)) % 2 == 1).select(pid, *keys)
+
+
 def hexbin_cells(df: DataFrame, x: str, y: str, gridsize: int = 25) -> DataFrame:
     """Assign each point to a hexagonal cell over the points' extent.
 

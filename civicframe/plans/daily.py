@@ -143,6 +143,34 @@ def run_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_parquet(daily_cleaning_report(spark, tables_dir), f"{target}/cleaning_report")
     return spark.read.parquet(f"{target}/clean")
 
+# ---------------------------------------------------------------- revisions
+
+
+def revisions(typed: DataFrame) -> DataFrame:
+    """First and last reported value per region, day and indicator, where they differ.
+
+    Reports received at the same instant count as one, with the largest value
+    of each indicator.  A missing value differs from any other.
+    """
+    reports = typed.where(F.col("date").isNotNull()).groupBy(REGION, "date", "received_at").agg(
+        *[F.max(m).alias(m) for m in MEASURES])
+    report = F.struct("received_at", *MEASURES)
+    days = reports.groupBy(REGION, "date").agg(
+        F.count(F.lit(1)).alias("n_reports"), F.min(report).alias("_first"), F.max(report).alias("_last"))
+    values = F.array(*[F.struct(F.lit(m).alias("indicator"), F.col("_first")[m].alias("first_value"),
+                                F.col("_last")[m].alias("last_value")) for m in MEASURES])
+    rows = days.where(F.col("n_reports") > 1).select(
+        REGION, "date", "n_reports", F.col("_first.received_at").alias("first_received"),
+        F.col("_last.received_at").alias("last_received"), F.inline(values))
+    return rows.where(~F.col("first_value").eqNullSafe(F.col("last_value"))).select(
+        REGION, "date", "indicator", "n_reports", "first_received", "last_received", "first_value", "last_value",
+        (F.col("last_value") - F.col("first_value")).alias("change"))
+
+
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far later corrections moved each region's first reported daily values."""
+    return revisions(typed_reports(read_table(spark, tables_dir, "daily_reports")))
+
 # ---------------------------------------------------------------- explore
 
 

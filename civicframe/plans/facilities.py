@@ -44,11 +44,15 @@ def categories(fac: DataFrame) -> list[str]:
     return sorted(r[0] for r in found)
 
 
+def with_categories(rows: DataFrame, cats: list[str]) -> DataFrame:
+    """Each row once per category."""
+    return rows.select("*", F.explode(F.array(*[F.lit(c) for c in cats]).cast("array<string>")).alias("kategorie"))
+
+
 def district_counts(fac: DataFrame, cats: list[str]) -> DataFrame:
     """Facilities per occurring borough and category, zero included; names compare as exact text."""
     located = fac.where(F.col("stadtbezirk").isNotNull())
-    grid = located.select(*BOROUGH).distinct().select(
-        *BOROUGH, F.explode(F.array(*[F.lit(c) for c in cats]).cast("array<string>")).alias("kategorie"))
+    grid = with_categories(located.select(*BOROUGH).distinct(), cats)
     counts = located.groupBy(*BOROUGH, "kategorie").agg(F.count(F.lit(1)).alias("anzahl"))
     return null_safe_join(grid, counts, [*BOROUGH, "kategorie"], "left").select(
         *BOROUGH, "kategorie", F.coalesce("anzahl", F.lit(0)).cast("long").alias("anzahl"))

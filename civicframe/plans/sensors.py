@@ -214,6 +214,25 @@ def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(DEVICE, "measured_at", "temperature", "zscore", "is_anomaly")
 
 
+def usual_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings with a temperature that isn't anomalous."""
+    return temperature_anomalies(spark, tables_dir).where(F.col("temperature").isNotNull() & ~F.col("is_anomaly"))
+
+
+def heat_island_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature per city, day and land use, and how much warmer built-up places are than green ones.
+
+    Each device counts once a day with its own mean, however often it measures.
+    """
+    sites = read_table(spark, tables_dir, "sensor_sites").select(
+        DEVICE, "ort", landuse_class(F.col("strasse")).alias("landuse"))
+    daily = usual_temperatures(spark, tables_dir).groupBy(DEVICE, utc_day(F.col("measured_at")).alias("day")).agg(
+        F.avg("temperature").alias("_mean"))
+    means = [F.avg(F.when(F.col("landuse") == use, F.col("_mean"))).alias(use) for use in ("urban", "green", "water")]
+    return daily.join(sites, DEVICE).groupBy("ort", "day").agg(F.count(F.lit(1)).alias("n_devices"), *means).withColumn(
+        "heat_island", F.col("urban") - F.col("green"))
+
+
 def postcode_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = stored_readings(spark, tables_dir, [DEVICE, "temperature", "plz"])
     scored = robust_scores(readings).where(F.col("plz").isNotNull())
