@@ -19,6 +19,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,34 +59,59 @@ class WordEncoder:
     text are those of its words in order.  The memory is emptied when it is full.
     """
 
-    def __init__(self, definition: str, most_words: int = 400_000):
+    def __init__(self, definition: str, most_words: int = 1_000_000):
         self._encode = _tokenizer(definition).encode_batch_fast
-        self._ids: dict[int, bytes] = {}
         self._most = most_words
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = np.zeros(0, np.uint64)  # hashes in ascending order
+        self._at = np.zeros(0, np.int64)
+        self._count = np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        # In small runs: the library keeps about a kilobyte for each word of a run.
+        found = [e.ids for run in batched(words, 8192) for e in self._encode(run, add_special_tokens=False)]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        at = len(self._ids) + np.cumsum(count) - count
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, count.sum())])
+        merged = np.concatenate([self._words, hashes])
+        order = np.argsort(merged, kind="stable")
+        self._words = merged[order]
+        self._at = np.concatenate([self._at, at])[order]
+        self._count = np.concatenate([self._count, count])[order]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
         words = split_words(texts, b" \n")
-        hashes = byte_hashes(words.data, words.starts, words.ends)
-        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._ids) > self._most:
-            self._ids.clear()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self._ids]
-        data = words.data.tobytes()
-        spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-        encoded = self._encode([data[s:e].decode("utf-8", "replace") for s, e in spans], add_special_tokens=False)
-        for i, found in zip(new, encoded):
-            self._ids[keys[i]] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        known = [self._ids[key] for key in keys]
-        at, places = 0, place.tolist()
-        for count in words.per_text.tolist():
-            yield b"".join([known[i] for i in places[at:at + count]])
-            at += count
+        hashes, first, place = np.unique(byte_hashes(words.data, words.starts, words.ends), return_index=True,
+                                         return_inverse=True)
+        if len(self._words) > self._most:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self._words, assume_unique=True))
+        if len(new):
+            data = words.data.tobytes()
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+            self._learn(hashes[new], [data[s:e].decode("utf-8", "replace") for s, e in spans])
+        known = np.searchsorted(self._words, hashes)
+        count = self._count[known][place]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        ids = self._ids[np.arange(ends[-1]) + np.repeat(self._at[known][place] - ends[:-1], count)]
+        at = 0
+        for end in ends[np.cumsum(words.per_text)].tolist():
+            yield ids[at:end]
+            at = end
+
+
+@lru_cache(maxsize=1)
+def _word_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so that a task knows the words of those before it."""
+    return WordEncoder(definition)
 
 
 def _write_frames(batches: Iterator[pa.RecordBatch], definition: str, end: bytes) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(definition)
+    encoder = _word_encoder(definition)
     packer = zstandard.ZstdCompressor(level=3, write_checksum=True)
     frames: list[tuple] = []
     documents: list[tuple] = []
@@ -105,10 +131,10 @@ def _write_frames(batches: Iterator[pa.RecordBatch], definition: str, end: bytes
         return row(packed + _SKIP.pack(_SKIP_MAGIC, 1))
 
     for batch in batches:
-        for at, texts in text_slices(batch.column(1), 4 << 20):
+        for at, texts in text_slices(batch.column(1)):
             ids = batch.column(0).slice(at, len(texts)).to_pylist()
-            for doc, tokens in zip(ids, encoder.encode(texts)):
-                tokens += end
+            for doc, found in zip(ids, encoder.encode(texts)):
+                tokens = found.astype("<u4", copy=False).tobytes() + end
                 documents.append((_NO_ID if doc is None else doc, len(frames), size // 4, len(tokens) // 4))
                 pending.append(tokens)
                 size += len(tokens)
