@@ -32,6 +32,27 @@ def pct_change(c: Column, keys: Sequence[str], order_by: str, k: int) -> Column:
     return F.when(prev != 0, c / prev - 1)
 
 
+def series_features(df: DataFrame, keys: Sequence[str], order_by: str, columns: dict[str, str],
+                    lags: Sequence[int] = (), windows: Sequence[int] = (), periods: Sequence[int] = (),
+                    fill: bool = False) -> DataFrame:
+    """Add lags, rolling means and growth of any columns, for models of a series.
+
+    ``columns`` maps each column to the prefix of its features, which are named
+    ``lag_<k>``, ``roll_mean_<n>`` and ``pct_change_<k>``.  With ``fill``, growth
+    reads a missing value as the last one before it.
+    """
+    w = ordered(keys, order_by)
+    if fill:
+        df = df.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_filled_{c}") for c in columns])
+    features = []
+    for c, prefix in columns.items():
+        grown = F.col(f"_filled_{c}" if fill else c)
+        features += [F.lag(c, k).over(w).alias(f"{prefix}lag_{k}") for k in lags]
+        features += [rolling_mean(F.col(c), keys, order_by, n).alias(f"{prefix}roll_mean_{n}") for n in windows]
+        features += [pct_change(grown, keys, order_by, k).alias(f"{prefix}pct_change_{k}") for k in periods]
+    return df.select("*", *features).drop(*[f"_filled_{c}" for c in columns])
+
+
 def counter_drops(df: DataFrame, keys: Sequence[str], order_by: str, counters: Sequence[str],
                   name: str = "column_name") -> DataFrame:
     """Rows where a cumulative counter falls below the adjacent earlier row's value.

@@ -15,7 +15,7 @@ from civicframe.functions.dates import day_first_date, monday_zero_weekday
 from civicframe.functions.numbers import german_decimal
 from civicframe.operators.regression import moments, predict_linear, solve_linear
 from civicframe.operators.series import (counter_drops, lagged_correlation, missing_days, ordered,
-                                         pct_change, repair_counters, rolling_mean)
+                                         repair_counters, series_features)
 from civicframe.operators.stats import correlation_matrix
 from civicframe.plans.common import output_dir, write_parquet
 from civicframe.session import saved
@@ -188,16 +188,12 @@ def lead_lag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecasting_frame(clean: DataFrame) -> DataFrame:
     """Lags, rolling mean, growth, weekday indicators and the 7-step label of the incidence."""
     w = ordered([REGION], "date")
-    x = F.col("inzidenz_7d")
+    x = F.col("x")
     dow = monday_zero_weekday(F.col("date"))
-    return clean.select(
-        REGION, "date", x.alias("x"),
-        F.lag(x, 1).over(w).alias("lag_1"), F.lag(x, 7).over(w).alias("lag_7"),
-        F.lag(x, 14).over(w).alias("lag_14"),
-        rolling_mean(x, [REGION], "date", 7).alias("roll_mean_7"),
-        pct_change(x, [REGION], "date", 1).alias("pct_change_1"),
-        pct_change(x, [REGION], "date", 7).alias("pct_change_7"),
-        F.lead(x, HORIZON).over(w).alias("label"), x.alias("naive"),
+    incidence = clean.select(REGION, "date", F.col("inzidenz_7d").alias("x"))
+    features = series_features(incidence, [REGION], "date", {"x": ""}, lags=[1, 7, 14], windows=[7], periods=[1, 7])
+    return features.select(
+        "*", F.lead(x, HORIZON).over(w).alias("label"), x.alias("naive"),
         F.lag(x, SEASON).over(w).alias("seasonal_naive"),
         dow.alias("dow"), *[F.when(dow == d, 1).otherwise(0).cast("int").alias(f"dow_{d}") for d in range(7)])
 

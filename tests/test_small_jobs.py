@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicframe.operators.geo import hexbin_cells
 from civicframe.operators.models import (LeafTables, mean_abs_ranking, regression_scores, tree_attributions)
-from civicframe.operators.series import ordered, pct_change, rolling_mean
+from civicframe.operators.series import ordered, pct_change, rolling_mean, series_features
 from civicframe.plans import accidents, daily, facilities, housing, population, schools, sensors
 from civicframe.session import scratch_path
 
@@ -340,3 +340,17 @@ def test_accident_totals_and_the_pivot_of_repeated_months(spark):
     assert {r.month: r.by_year for r in accidents.month_year_grid(months).collect()} == {1: {2020: 3, 2021: 9}, 2: {2020: 4}}
     with pytest.raises(Exception, match="repeated year and month for A month 1"):
         accidents.month_year_grid(months.union(months.limit(1))).collect()
+
+
+def test_series_features_of_several_columns(spark):
+    rows = [("k", i, a, b) for i, (a, b) in enumerate([(2.0, 1.0), (None, 2.0), (3.0, 4.0), (6.0, 0.0), (9.0, 5.0)])]
+    df = spark.createDataFrame(rows, "k string, t long, a double, b double")
+    chosen = {"lags": [2], "windows": [2], "periods": [1]}
+    plain = series_features(df, ["k"], "t", {"a": "a_", "b": "b_"}, **chosen).orderBy("t").collect()
+    filled = series_features(df, ["k"], "t", {"a": "a_"}, **chosen, fill=True).orderBy("t").collect()
+    assert [r.a_lag_2 for r in plain] == [None, None, 2.0, None, 3.0]
+    assert [r.b_roll_mean_2 for r in plain] == [None, 1.5, 3.0, 2.0, 2.5]
+    assert [r.a_pct_change_1 for r in plain] == [None, None, None, 1.0, 0.5]
+    assert [r.b_pct_change_1 for r in plain] == [None, 1.0, 1.0, -1.0, None]
+    assert [r.a_pct_change_1 for r in filled] == [None, 0.0, 0.5, 1.0, 0.5]
+    assert filled[0].__fields__ == ["k", "t", "a", "b", "a_lag_2", "a_roll_mean_2", "a_pct_change_1"]
