@@ -29,6 +29,8 @@ SILENT = frozenset("head title script style noscript template svg math iframe ob
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var".split())
+# What may stand in a page's head; anything else ends it, since its end tag may be left out.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Open elements that a new one of the second group ends.
 _ENDS = {"p": frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                         "header hr main menu nav ol p pre section table ul".split()),
@@ -62,6 +64,8 @@ class Page(HTMLParser):
         self._silent = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head(inside=tag == "body")
         if tag in EMPTY:
             self.pieces.append((self._node(), " ") if tag != "hr" else (-1, ""))
             return
@@ -90,12 +94,21 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._silent:
             node, size = self._node(), len(data)
             self.pieces.append((node, data))
             self.nodes[node].text += size
             self.nodes[node].linked += size if self._links else 0
 
+    def _end_head(self, inside: bool = False) -> None:
+        """Close a head that is the innermost open element, or with ``inside`` one with open elements in it too."""
+        if self._open and self._open[-1][0] == "head":
+            self._close(len(self._open) - 1)
+        elif inside:
+            self.handle_endtag("head")
+
     def _node(self) -> int:
         return self._open[-1][1] if self._open else 0
 

@@ -273,6 +273,16 @@ def test_main_text_on_unseen_layouts(spark):
     assert texts == {1: "Head & tail\n\nOne two three\n\nFour", 2: "", 3: "", 4: ""}
 
 
+def test_a_head_without_end_tag_keeps_the_page():
+    model = html_text.default_model()
+    article = "<article><h1>Title</h1><p>One two three</article>"
+    hidden = "<title>t</title><noscript><img src=x><iframe></iframe><p>No script</p></noscript><style>p {}</style>\n"
+    for start in ("<body>", "", "<noscript><body>", "<img>", "</head><body>"):
+        assert html_text.main_text(f"<html><head>{hidden}{start}{article}", model) == "Title\n\nOne two three"
+    page = html_text.parse_page(f"<head>{hidden}Bare text<p>and more")
+    assert " ".join(text for _, text in page.pieces).split() == ["Bare", "text", "and", "more"]
+
+
 def exact_probabilities(nodes, model):
     """Marginals by summing over every labelling of a small tree."""
     sums, total = np.zeros(len(nodes)), 0.0
