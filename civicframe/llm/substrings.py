@@ -30,7 +30,6 @@ WINDOW_WORDS = 35
 
 _SLICE_BYTES = 4 << 20
 _BUCKET_BYTES = 12 << 20
-_NO_ID = -2**63
 _PACKED = "bucket int, places binary, hashes binary, anchors binary"
 
 
@@ -39,15 +38,15 @@ def _word_places(words: Words) -> np.ndarray:
     return np.arange(len(words.starts)) - (np.cumsum(words.per_text) - words.per_text)[words.text]
 
 
-def _pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, anchors: np.ndarray, buckets: int,
+def _pack(keys: np.ndarray, places: np.ndarray, hashes: np.ndarray, anchors: np.ndarray, buckets: int,
           kind: type) -> Iterator[pa.RecordBatch]:
-    """Rows of windows by hash bucket; ids and places ascend, so their differences pack well."""
+    """Rows of windows by hash bucket; keys repeat and places ascend, so their differences pack well."""
     bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     numbers, first = np.unique(bucket[order], return_index=True)
     columns: tuple[list, ...] = ([], [], [], [])
     for number, chosen in zip(numbers.tolist(), np.split(order, first[1:])):
-        where = (np.diff(ids[chosen], prepend=np.int64(0)).tobytes()
+        where = (np.diff(keys[chosen], prepend=np.int64(0)).tobytes()
                  + np.diff(places[chosen], prepend=np.int64(0)).astype(np.int32).tobytes())
         for column, value in zip(columns, (number, zstandard.compress(where, 1), hashes[chosen].astype(kind).tobytes(),
                                            np.packbits(anchors[chosen]).tobytes())):
@@ -58,7 +57,7 @@ def _pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, anchors: np.n
 
 
 def _unpack(rows: pa.Table, kind: type) -> tuple[np.ndarray, ...]:
-    """Ids, places, hashes and anchor marks of all windows of a bucket."""
+    """Keys, places, hashes and anchor marks of all windows of a bucket."""
     parts: list[tuple] = []
     for where, hashes, anchors in zip(*(rows[c].to_pylist() for c in ("places", "hashes", "anchors"))):
         values = np.frombuffer(hashes, kind)
@@ -69,8 +68,8 @@ def _unpack(rows: pa.Table, kind: type) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def _places_table(ids: np.ndarray, places: np.ndarray) -> pa.Table:
-    return pa.table({"id": pa.array(ids, pa.int64()), "place": pa.array(places, pa.int32())})
+def _places_table(keys: np.ndarray, places: np.ndarray) -> pa.Table:
+    return pa.table({"key": pa.array(keys, pa.int64()), "place": pa.array(places, pa.int32())})
 
 
 def _block_windows(batches: Iterator[pa.RecordBatch], block: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -81,13 +80,13 @@ def _block_windows(batches: Iterator[pa.RecordBatch], block: int, buckets: int)
             place = _word_places(words)
             starts = np.flatnonzero(words.per_text[words.text] - place >= block)
             hashes = window_hashes(byte_hashes(words.data, words.starts, words.ends), starts, starts + block)
-            ids = batch.column(0).slice(at, len(texts)).to_numpy()[words.text[starts]]
-            yield from _pack(ids, place[starts], hashes, place[starts] % block == 0, buckets, np.uint32)
+            keys = batch.column(0).slice(at, len(texts)).to_numpy()[words.text[starts]]
+            yield from _pack(keys, place[starts], hashes, place[starts] % block == 0, buckets, np.uint32)
 
 
 def _find_blocks(rows: pa.Table) -> pa.Table:
     """Windows that equal an index block elsewhere, and blocks that equal another window."""
-    ids, places, hashes, anchors = _unpack(rows, np.uint32)
+    keys, places, hashes, anchors = _unpack(rows, np.uint32)
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     new = np.append(True, ordered[1:] != ordered[:-1])
@@ -95,7 +94,7 @@ def _find_blocks(rows: pa.Table) -> pa.Table:
     sizes = np.bincount(group)
     indexed = np.bincount(group, weights=anchors[order]) > 0
     hit = order[((sizes > 1) & indexed)[group]]
-    return _places_table(ids[hit], places[hit])
+    return _places_table(keys[hit], places[hit])
 
 
 def _near_hits(words: int, hits: np.ndarray, block: int, window: int) -> np.ndarray:
@@ -140,10 +139,10 @@ def _candidate_windows(batches: Iterator[pa.RecordBatch], block: int, window: in
 
 def _find_single(rows: pa.Table) -> pa.Table:
     """Windows whose words stand nowhere else."""
-    ids, places, hashes, _ = _unpack(rows, np.uint64)
+    keys, places, hashes, _ = _unpack(rows, np.uint64)
     _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
     single = first[counts == 1]
-    return _places_table(ids[single], places[single])
+    return _places_table(keys[single], places[single])
 
 
 def _digest_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +152,10 @@ def _digest_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for at, texts in text_slices(batch.column(1), _SLICE_BYTES):
             words = split_words(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, len(texts)), pa.array(words.per_text),
+                [batch.column(0).slice(at, len(texts)), batch.column(2).slice(at, len(texts)), pa.array(words.per_text),
                  pa.array(_digests(words, np.ones(len(words.starts), bool)), pa.string()),
                  pa.array([packer.compress((t or "").encode()) for t in texts.to_pylist()], pa.binary())],
-                ["id", "n_words", "kept_sha256", "packed"])
+                ["key", "id", "n_words", "kept_sha256", "packed"])
 
 
 def _digests(words: Words, keep: np.ndarray) -> list[str]:
@@ -206,32 +205,38 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeated passage alike.  Returns ``id_col`` (whole numbers), ``n_words``,
     ``n_removed`` and ``kept_sha256``, the digest of the kept words joined by one
     space; ``with_text`` adds them as ``kept``.  Null texts have no words, and texts
-    shorter than a window lose none.  Rows that share an id are judged together:
-    what repeats in one of them is looked at in all.
+    shorter than a window lose none.  Every row is judged by its own text, also where
+    ids are null or shared.
     """
     block = (window + 1) // 2
-    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)).alias("id"),
-                       F.col(text_col).cast("string").alias("text"))
-    buckets = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES + 1)
-    place = "id bigint, place int"
-
-    blocks = rows.mapInArrow(lambda batches: _block_windows(batches, block, buckets), _PACKED)
-    hits = blocks.groupBy("bucket").applyInArrow(_find_blocks, place).groupBy("id").agg(F.collect_set("place").alias("hits"))
-    texts = rows.mapInArrow(_digest_texts, "id bigint, n_words bigint, kept_sha256 string, packed binary")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    sizes = rows.groupBy("id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+    size = sizes.agg(F.sum("bytes").alias("bytes"),
+                     F.max(F.col("id").isNull() | (F.col("rows") > 1)).alias("shared")).first()
+    buckets = int((size.bytes or 0) // _BUCKET_BYTES + 1)
+    # Ids pack better than hashes, so they are the rows' keys where each has its own.  Rows equal in id and text
+    # may share a key: their windows repeat at the same places.
+    rows = rows.select((F.xxhash64("id", "text") if size.shared else F.col("id")).alias("key"), "text", "id")
+    place = "key bigint, place int"
+
+    blocks = rows.select("key", "text").mapInArrow(lambda batches: _block_windows(batches, block, buckets), _PACKED)
+    hits = blocks.groupBy("bucket").applyInArrow(_find_blocks, place).groupBy("key").agg(F.collect_set("place").alias("hits"))
+    texts = rows.mapInArrow(_digest_texts, "key bigint, id bigint, n_words bigint, kept_sha256 string, packed binary")
     found = F.col("hits").isNotNull() | F.lit(with_text)
-    judged = saved(texts.join(hits, "id", "left").select(
-        "id", "n_words", "kept_sha256", F.when(found, F.col("packed")).alias("packed"), "hits"), "texts")
+    judged = saved(texts.join(hits, "key", "left").select(
+        "key", "id", "n_words", "kept_sha256", F.when(found, F.col("packed")).alias("packed"), "hits"), "texts")
 
-    suspects = judged.filter(found).select("id", "packed", "hits")
-    windows = suspects.mapInArrow(lambda batches: _candidate_windows(batches, block, window, buckets), _PACKED)
+    suspects = judged.filter(found)
+    windows = suspects.select("key", "packed", "hits").mapInArrow(
+        lambda batches: _candidate_windows(batches, block, window, buckets), _PACKED)
     single = (windows.groupBy("bucket").applyInArrow(_find_single, place)
-              .groupBy("id").agg(F.collect_set("place").alias("single")))
+              .groupBy("key").agg(F.collect_set("place").alias("single")))
     schema = "id bigint, n_words bigint, n_removed bigint, kept_sha256 string" + ", kept string" * with_text
-    cut = suspects.join(single, "id", "left").mapInArrow(
+    cut = suspects.join(single, "key", "left").select("id", "packed", "hits", "single").mapInArrow(
         lambda batches: _remove_repeats(batches, block, window, with_text), schema)
     whole = judged.filter(~found).select("id", "n_words", F.lit(0).cast("bigint").alias("n_removed"), "kept_sha256")
     result = cut if with_text else cut.unionByName(whole)
-    return result.select(F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_col), *result.columns[1:])
+    return result.withColumnRenamed("id", id_col)
 
 
 def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

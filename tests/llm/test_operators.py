@@ -116,6 +116,19 @@ def test_repeated_passages_equal_brute_force(docs, no_docs):
     assert substrings.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_in_rows_without_an_id_of_their_own(spark):
+    draw = random.Random(8)
+    shared, *own = (" ".join(words(draw, 60, 10**6)) for _ in range(5))
+    # A unique text stands at the places where another row with the same id has the repeated one.
+    rows = [(None, f"{shared} {own[0]}"), (None, f"{own[1]} {own[2]}"), (4, shared), (4, own[3]), (5, "x"), (5, "x"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = substrings.remove_repeated_passages(table, with_text=True).collect()
+    want = [(None, own[0]), (None, f"{own[1]} {own[2]}"), (4, ""), (4, own[3]), (5, "x"), (5, "x"), (None, "")]
+    assert sorted((str(r.doc_id), r.kept) for r in kept) == sorted((str(i), t) for i, t in want)
+    copies = substrings.remove_repeated_passages(table.filter("doc_id = 4").unionByName(table.filter("doc_id = 4")))
+    assert [r.n_removed for r in copies.collect()] == [60] * 4
+
+
 def test_mix_meets_targets_and_repeats_documents(spark, docs, no_docs):
     sources = spark.createDataFrame([("a", 100, 1), ("b", 10, 2), (None, 40, 3), ("c", 0, 1)],
                                     "source string, source_size bigint, weight int")
