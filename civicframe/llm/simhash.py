@@ -168,14 +168,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Keep of each group the document with the smallest id, with all its columns.
+    """Keep exactly one row of each group, with all its columns: the one with the smallest id, null last.
 
-    Rows that share an id are one document and stay or go together; rows
-    without an id stay, since no group can name them.
+    Among rows that share this id a hash of the text decides, and among rows
+    equal in both their other columns.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    copies = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__copy")).distinct()
-    return docs.join(copies, docs[id_col] == F.col("__copy"), "left_anti")
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                   F.xxhash64(F.col(text_col).cast("string")).alias("text_hash"))
+    groups = near_duplicates(docs.select(key.alias("__row"), F.col(text_col)), "__row", text_col, shingle_words, max_distance)
+    first = F.col("__row") == F.col("component_id")
+    copies = saved(groups.groupBy("__row", first.alias("first")).agg(F.count("*").alias("rows"))
+                   .filter(~F.col("first") | (F.col("rows") > 1)).select("__row", "first"), "copies")
+    kept = docs.join(copies, key == F.col("__row"), "left_anti")
+    repeated = copies.filter("first")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*docs.columns)
+    one_each = (docs.join(repeated, key == F.col("__row"), "left_semi").groupBy(key.alias("__row"))
+                .agg(F.min_by(row, F.to_json(row)).alias("doc")).select("doc.*"))
+    return kept.unionByName(one_each)
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

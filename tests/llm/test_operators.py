@@ -82,6 +82,18 @@ def test_simhash_groups_equal_brute_force(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    draw = random.Random(12)
+    a, b, c, d, e = (" ".join(words(draw, 60, 10**6)) for _ in range(5))
+    rows = [(None, a, "x"), (None, a, "x"), (None, b, "x"), (None, b, "w"), (1, c, "x"), (2, c, "x"), (2, d, "x"),
+            (3, e, "x"), (3, e, "x"), (None, e, "x")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(4)
+    kept = simhash.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert {tuple(r) for r in kept.collect()} == {(None, a, "x"), (None, b, "w"), (1, c, "x"), (2, d, "x"), (3, e, "x")}
+    assert kept.count() == 5
+
+
 def test_close_pairs_connect_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CROWDED", 8)
     draw = np.random.default_rng(1)
