@@ -30,42 +30,57 @@ def shingle_hashes(text: str, size: int = SHINGLE_WORDS) -> Column:
                                    lambda i: F.xxhash64(F.slice(w, i, size)))))))
 
 
-def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
-                 text_col: str = "text", min_containment: float = MIN_CONTAINMENT,
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Every pair of a document and an item with at least ``min_containment`` of the item's shingles in it.
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text, so that each is searched by itself even where ids are null or shared."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
 
-    Returns ``id_col``, ``item_col``, ``shared`` and ``item_shingles`` (counts) and
-    ``containment``.  Items without words match nothing, and neither do rows
-    without an id.  Rows that share an id count as one text.
-    """
+
+def _leaks(docs: DataFrame, items: DataFrame, id_col: str, item_col: str, text_col: str, min_containment: float,
+           shingle_words: int) -> DataFrame:
+    """The result of ``leaked_items`` with the ``key`` of each document's row."""
     sets = saved(items.select(F.col(item_col).alias("item"),
                               F.array_sort(shingle_hashes(text_col, shingle_words)).alias("hashes"))
-                 .filter((F.size("hashes") > 0) & F.col("item").isNotNull()), "items")
+                 .filter(F.size("hashes") > 0).withColumn("item_key", F.xxhash64("item", "hashes")), "items")
     # An item of n shingles misses at most n - ceil(c n) of them in a document that leaks it.
     size = F.size("hashes")
     required = F.ceil(size * F.lit(min_containment) - 1e-9).cast("int")
     probes = sets.select(F.explode(F.slice("hashes", 1, size - required + 1)).alias("hash")).distinct()
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col)).filter(F.col(id_col).isNotNull())
-    shingles = texts.select("doc", F.explode(shingle_hashes(text_col, shingle_words)).alias("hash"))
-    suspects = saved(shingles.join(saved(probes, "probes"), "hash", "left_semi").select("doc").distinct(), "suspects")
+    texts = docs.select(_row_key(id_col, text_col).alias("key"), F.col(id_col).alias("doc"), F.col(text_col))
+    shingles = texts.select("key", F.explode(shingle_hashes(text_col, shingle_words)).alias("hash"))
+    suspects = saved(shingles.join(saved(probes, "probes"), "hash", "left_semi").select("key").distinct(), "suspects")
 
-    full = (texts.join(suspects, "doc", "left_semi")
-            .select("doc", F.explode(shingle_hashes(text_col, shingle_words)).alias("hash")))
-    wanted = saved(sets.select("item", size.alias("item_shingles"), required.alias("required"),
+    full = (texts.join(suspects, "key", "left_semi")
+            .select("key", "doc", F.explode(shingle_hashes(text_col, shingle_words)).alias("hash")))
+    wanted = saved(sets.select("item_key", "item", size.alias("item_shingles"), required.alias("required"),
                                F.explode("hashes").alias("hash")).distinct(), "item-shingles")
-    return (full.distinct().join(wanted, "hash").groupBy("doc", "item")
+    return (full.distinct().join(wanted, "hash").groupBy("key", "doc", "item_key", "item")
             .agg(F.count("*").alias("shared"), F.max("item_shingles").alias("item_shingles"),
                  F.max("required").alias("required"))
             .filter("shared >= required")
-            .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "shared", "item_shingles",
+            .select("key", F.col("doc").alias(id_col), F.col("item").alias(item_col), "shared", "item_shingles",
                     (F.col("shared") / F.col("item_shingles")).alias("containment")))
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """Keep the documents that hold no benchmark item; rows without an id stay."""
-    leaks = saved(leaked_items(docs, items, id_col, **options).select(F.col(id_col).alias("__leak")).distinct(), "leaks")
-    return docs.join(leaks, docs[id_col] == F.col("__leak"), "left_anti")
+def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
+                 text_col: str = "text", min_containment: float = MIN_CONTAINMENT,
+                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Every pair of a document and an item with at least ``min_containment`` of the item's shingles in it.
+
+    Returns ``id_col``, ``item_col``, ``shared`` and ``item_shingles`` (counts) and
+    ``containment``.  Items without words match nothing.  Every row is searched by
+    its own text, also where ids are null or shared; rows equal in id and text
+    are reported once.
+    """
+    return _leaks(docs, items, id_col, item_col, text_col, min_containment, shingle_words).drop("key")
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
+               text_col: str = "text", min_containment: float = MIN_CONTAINMENT,
+               shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Keep the rows whose own text holds no benchmark item."""
+    found = _leaks(docs, items, id_col, item_col, text_col, min_containment, shingle_words)
+    leaks = saved(found.select(F.col("key").alias("__leak")).distinct(), "leaks")
+    return docs.join(leaks, _row_key(id_col, text_col) == F.col("__leak"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -184,6 +184,20 @@ def test_leaks_equal_brute_force(spark, docs, no_docs):
     assert decontamination.drop_leaks(docs, table.limit(0)).count() == docs.count()
 
 
+def test_leaks_in_rows_without_an_id_of_their_own(spark):
+    draw = random.Random(13)
+    item, other, clean, more = (" ".join(words(draw, 20, 10**6)) for _ in range(4))
+    half, rest = item.split()[:12], other.split()[:12]
+    rows = [(None, f"{clean} {item}"), (None, clean), (1, f"{item} {more}"), (1, more), (2, " ".join(half)),
+            (2, " ".join(item.split()[8:])), (3, f"{more} {other}"), (4, " ".join(half + rest))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(None, item), (None, other)], "item_id int, text string")
+    found = decontamination.leaked_items(docs, items).collect()
+    assert sorted((str(r.doc_id), r.item_id, r.shared) for r in found) == [("1", None, 16), ("3", None, 16), ("None", None, 16)]
+    kept = {tuple(r) for r in decontamination.drop_leaks(docs, items).collect()}
+    assert kept == {rows[i] for i in (1, 3, 4, 5, 7)}
+
+
 def test_token_files_round_trip(spark, docs, no_docs, monkeypatch):
     monkeypatch.setattr(token_files, "FRAME_BYTES", 2000)
     path, folder = tokenizer("word_bpe_49k.json"), scratch_path(spark, "tokens")
