@@ -68,9 +68,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item
 
     Returns ``id_col``, ``item_col``, ``shared`` and ``item_shingles`` (counts) and
     ``containment``.  Items without words match nothing, and items of fewer words
-    than a shingle are found only in documents that consist of them alone.  Every row is searched by
-    its own text, also where ids are null or shared; rows equal in id and text
-    are reported once.
+    than a shingle are found only in documents that consist of them alone.  Every
+    row is searched by its own text, also where ids are null or shared; rows equal
+    in id and text are reported once.
     """
     return _leaks(docs, items, id_col, item_col, text_col, min_containment, shingle_words).drop("key")
 
