@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicframe.llm.arrays import pack, ranges, unpack
 from civicframe.llm.words import byte_hashes, split_words, text_slices
 from civicframe.session import saved
 from civicframe.sources.tables import read_table
@@ -32,7 +33,7 @@ RESULTS = 50
 _NO_TERM = bytes(b for b in range(128) if not chr(b).isalnum())
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_PART_POSTINGS = 500_000
+_PART_POSTINGS = 200_000
 _BLOCK_QUERIES = 256
 _FIRST_STRATA = 8
 _NO_ID = 2**63 - 1  # last among equal scores
@@ -58,8 +59,7 @@ def _begins(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-_STORED = {"ids": np.int64, "terms": np.int64, "first_cell": np.int32, "cells": np.int32, "strata": np.int32,
-           "docs": np.int32, "impacts": np.int64}
+_KEYS, _NUMBERS = ("ids", "terms"), ("first_cell", "cells", "strata", "docs", "impacts")
 
 
 @dataclass
@@ -98,7 +98,7 @@ class Part:
         known = self.terms[np.minimum(place, len(self.terms) - 1)] == terms
         place, weights = place[known], weights[known]
         sizes = self.first_cell[place + 1] - self.first_cell[place]
-        cells, weight = _ranges(self.first_cell[place], sizes), np.repeat(weights, sizes)
+        cells, weight = ranges(self.first_cell[place], sizes), np.repeat(weights, sizes)
         begin, length, strata = self.cells[cells], self.cells[cells + 1] - self.cells[cells], self.strata[cells]
         bounds = np.zeros(self.strata.max() + 1, np.int64)
         np.add.at(bounds, strata, weight * self.impacts[begin + length - 1])  # the highest tf comes last
@@ -109,7 +109,7 @@ class Part:
             wave = np.zeros(len(bounds), bool)
             wave[visits[at:at + step]] = True
             chosen = wave[strata]
-            postings = _ranges(begin[chosen], length[chosen])
+            postings = ranges(begin[chosen], length[chosen])
             np.add.at(scores, self.docs[postings], np.repeat(weight[chosen], length[chosen]) * self.impacts[postings])
             if len(scores) > count:
                 least = max(1, int(np.partition(scores, -count)[-count]))
@@ -119,12 +119,6 @@ class Part:
         return self.ids[best], scores[best]
 
 
-def _ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges, one range after another."""
-    ends = np.cumsum(length)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + length, length)
-
-
 def document_terms(docs: DataFrame, key: Column, text_col: str) -> DataFrame:
     """Distinct terms of every whole text that has any: ``key``, ``length`` (with repeats), ``terms`` and ``tf``.
 
@@ -133,7 +127,7 @@ def document_terms(docs: DataFrame, key: Column, text_col: str) -> DataFrame:
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in text_slices(batch.column(1), 4 << 20):
+            for at, texts in text_slices(batch.column(1)):
                 owner, terms, tf = term_counts(texts)
                 length = np.bincount(owner, weights=tf, minlength=len(texts)).astype(np.int64)
                 ends = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
@@ -158,11 +152,12 @@ def _parts(index: DataFrame, documents: int, all_terms: int) -> DataFrame:
                 part = Part.build(ids.fill_null(_NO_ID).to_numpy(), normaliser(length.to_numpy(), documents, all_terms),
                                   np.repeat(np.arange(to - at), pc.list_value_length(terms).to_numpy()),
                                   terms.flatten().to_numpy(), tf.flatten().to_numpy().astype(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array([getattr(part, name).astype(kind).tobytes()])
-                                                  for name, kind in _STORED.items()], names=list(_STORED))
+                yield pa.RecordBatch.from_arrays([*(pa.array([getattr(part, name).tobytes()]) for name in _KEYS),
+                                                  *(pa.array([pack(getattr(part, name))]) for name in _NUMBERS)],
+                                                 names=[*_KEYS, *_NUMBERS])
                 at = to
 
-    return index.mapInArrow(build, ", ".join(f"{name} binary" for name in _STORED))
+    return index.mapInArrow(build, ", ".join(f"{name} binary" for name in _KEYS + _NUMBERS))
 
 
 def _query_blocks(queries: DataFrame, index: DataFrame, documents: int) -> DataFrame:
@@ -197,9 +192,10 @@ def search_documents(docs: DataFrame, queries: DataFrame, count: int = RESULTS,
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                part = Part(**{name: np.frombuffer(batch.column(i)[row].as_py(), kind)
-                               for i, (name, kind) in enumerate(_STORED.items())})
-                asked = batch.column(len(_STORED))[row].values
+                *stored, asked = (column[row] for column in batch.columns)
+                part = Part(*(np.frombuffer(x.as_py(), np.int64) for x in stored[:2]),
+                            *(unpack(x.as_py()) for x in stored[2:]))
+                asked = asked.values
                 keys, terms, weights = (asked.field(name) for name in ("key", "terms", "weights"))
                 found = [part.search(t.values.to_numpy(), w.values.to_numpy(), count) for t, w in zip(terms, weights)]
                 ids, scores = (np.concatenate(x) for x in zip(*found))
