@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.llm.components import connected_components
@@ -120,17 +120,17 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
         masks = F.array(*[F.lit(m) for m in _block_masks(blocks, blocks - max_distance)])
         rows = prints.select("fingerprint", F.explode(masks).alias("mask")).select(
             "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"))
-        buckets = saved(rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("fingerprint").alias("a"),
-                                                   F.max("fingerprint").alias("b")).filter("size > 1"), "buckets")
+        bucket = Window.partitionBy("bucket")
+        members = saved(rows.select("*", F.count("*").over(bucket).alias("size"), F.min("fingerprint").over(bucket).alias("low"),
+                                    F.max("fingerprint").over(bucket).alias("high")).filter("size > 1"), "members")
         most = CROWDED if blocks != BLOCKS[-1] else 2**62
-        members = saved(rows.join(buckets.filter("size > 2").select("bucket", "size", F.col("a").alias("low")),
-                                  "bucket"), "members")
+        twos, members = members.filter("size = 2 and fingerprint = low"), members.filter("size > 2")
         left = members.filter(F.col("size") <= most).withColumn("near", _distance("fingerprint", "low") <= max_distance)
         right = left.select("bucket", F.col("fingerprint").alias("other"), F.col("near").alias("other_near"))
         pairs = left.join(right, "bucket").filter(
             (F.col("fingerprint") < F.col("other")) & (_distance("fingerprint", "other") <= max_distance)
             & ((F.col("fingerprint") == F.col("low")) | ~(F.col("near") & F.col("other_near"))))
-        links = (buckets.filter("size = 2").filter(_distance("a", "b") <= max_distance).select("a", "b")
+        links = (twos.filter(_distance("low", "high") <= max_distance).select(F.col("low").alias("a"), F.col("high").alias("b"))
                  .unionByName(pairs.select(F.col("fingerprint").alias("a"), F.col("other").alias("b"))))
         found = links if found is None else found.unionByName(links)
         prints = members.filter(F.col("size") > most).select("fingerprint").distinct()
@@ -179,7 +179,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = F.col("__row") == F.col("component_id")
     copies = saved(groups.groupBy("__row", first.alias("first")).agg(F.count("*").alias("rows"))
                    .filter(~F.col("first") | (F.col("rows") > 1)).select("__row", "first"), "copies")
-    kept = docs.join(copies, key == F.col("__row"), "left_anti")
+    # A list of copies grows with the corpus, so it isn't broadcast.
+    kept = docs.join(copies.hint("merge"), key == F.col("__row"), "left_anti")
     repeated = copies.filter("first")
     if repeated.isEmpty():
         return kept
