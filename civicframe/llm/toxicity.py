@@ -33,7 +33,9 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres"), ("musulmanes", "cristianos", "judíos"), ("extranjeros", "ciudadanos"),
 )
 MAX_TRAINING_ROWS = 20_000
-MAX_FEATURES = 10_000
+FIRST_FEATURES = 10_000
+RARE_TEXTS = 2  # the sparsity penalty leaves features of so few labelled texts without a weight
+FAIRNESS = 1.0
 
 _SLOTS = 1 << 20
 _STEM_BYTES = (4, 5, 6, 7)
@@ -100,7 +102,7 @@ class _Rows:
 
 
 def fit_model(labels: np.ndarray, features: list[np.ndarray], swapped: list[np.ndarray | None],
-              sparsity: float = 1e-4, fairness: float = 1.0, rounds: int = 400) -> ToxicityModel:
+              rare_texts: float = RARE_TEXTS, fairness: float = FAIRNESS, rounds: int = 400) -> ToxicityModel:
     """Logistic regression with an L1 penalty and a penalty on score changes under identity swaps.
 
     ``features`` holds the distinct slots of each labelled text, ``swapped`` those
@@ -148,7 +150,7 @@ def fit_model(labels: np.ndarray, features: list[np.ndarray], swapped: list[np.n
         error = 1 / (1 + np.exp(-np.clip(data.times(ahead) + ahead_b, -30, 30))) - labels
         slope = data.back(error) / len(labels) + 2 * fairness * change.back(change.times(ahead)) / change.shape[0]
         moved_w = ahead - step * slope
-        new_w = np.sign(moved_w) * np.maximum(np.abs(moved_w) - step * sparsity, 0)
+        new_w = np.sign(moved_w) * np.maximum(np.abs(moved_w) - step * rare_texts / len(labels), 0)
         new_b = ahead_b - step * float(np.mean(error))
         new_momentum = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         pull = (momentum - 1) / new_momentum
@@ -180,30 +182,8 @@ def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 ["toxic", "features", "swapped"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   max_rows: int = MAX_TRAINING_ROWS, max_features: int = MAX_FEATURES) -> ToxicityModel:
-    """Fit the classifier on at most ``max_rows`` labelled documents outside the held-out fold.
-
-    ``labels`` has ``id_col`` and ``toxic`` (0 or 1; other values are ignored).
-    The sample is the same in every run.  Tasks turn its texts into feature
-    slots; the ``max_features`` that differ most between the labels reach the
-    session's driver, which fits the model.
-    """
-    sample = (labels.filter(F.col("toxic").isin(0, 1) & ~held_out(id_col))
-              .groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("double").alias("toxic"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = saved(texts.join(F.broadcast(saved(sample, "sample")), "id").select("toxic", "text")
-                 .mapInArrow(_training_features, "toxic double, features array<int>, swapped array<int>"), "features")
-
-    share = rows.agg(F.avg("toxic")).first()[0] or 0.0
-    surplus = F.abs(F.sum("toxic") - F.count("*") * share) / F.sqrt(F.count("*"))
-    telling = (rows.select("toxic", F.explode("features").alias("slot")).groupBy("slot")
-               .agg(F.count("*").alias("seen"), surplus.alias("surplus")).filter("seen >= 3")
-               .orderBy(F.desc("surplus"), "slot").limit(max_features))
-    chosen = np.array([r.slot for r in telling.collect()], np.int32)
-
+def _with_features(rows: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, list, list]:
+    """Labels, features and swapped features of the labelled texts, of the chosen slots only, in a fixed order."""
     def keep_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(_SLOTS, bool)
         wanted[chosen] = True
@@ -220,9 +200,67 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     data = (rows.mapInArrow(keep_chosen, "toxic double, features binary, swapped binary").toArrow()
             .sort_by([("toxic", "ascending"), ("features", "ascending")]))
-    as_slots = [[None if x is None else np.frombuffer(x, np.int32) for x in data[c].to_pylist()]
-                for c in ("features", "swapped")]
-    return fit_model(data["toxic"].to_numpy(), *as_slots)
+    return data["toxic"].to_numpy(), *([None if x is None else np.frombuffer(x, np.int32) for x in data[c].to_pylist()]
+                                       for c in ("features", "swapped"))
+
+
+def _missed_features(rows: DataFrame, model: ToxicityModel, chosen: np.ndarray, tolerance: float = 1.05) -> np.ndarray:
+    """Slots outside ``chosen`` that the fit would give a weight: their slope exceeds the sparsity penalty."""
+    count, pairs = rows.agg(F.count("*"), F.count("swapped")).first()
+    used = np.flatnonzero(model.weights)
+    values, bias = model.weights[used], model.bias
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, total = np.zeros(_SLOTS), np.zeros(_SLOTS)
+        weights[used] = values
+        for batch in batches:
+            for toxic, own, other in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                own = own.values.to_numpy()
+                score = weights[own].sum()
+                total[own] += (1 / (1 + np.exp(-np.clip(score + bias, -30, 30))) - toxic) / count
+                if other.is_valid:
+                    other = other.values.to_numpy()
+                    pull = 2 * FAIRNESS * (weights[other].sum() - score) / pairs
+                    total[other] += pull
+                    total[own] -= pull
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "slope"])
+
+    steep = (rows.mapInArrow(slopes, "slot bigint, slope double").groupBy("slot").agg(F.sum("slope").alias("slope"))
+             .filter(F.abs("slope") * count > RARE_TEXTS * tolerance))
+    return np.setdiff1d(np.array([r.slot for r in steep.select("slot").collect()], np.int64), chosen)
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   max_rows: int = MAX_TRAINING_ROWS, first_features: int = FIRST_FEATURES) -> ToxicityModel:
+    """Fit the classifier on at most ``max_rows`` labelled documents outside the held-out fold.
+
+    ``labels`` has ``id_col`` and ``toxic`` (0 or 1; other values are ignored).
+    The sample is the same in every run.  Tasks turn its texts into feature slots.
+    The session's driver first fits the ``first_features`` that differ most between
+    the labels.  Then tasks look for features left out that the fit would give a
+    weight, and the fit is repeated with these until there are none, so the model is
+    that of all features.
+    """
+    sample = (labels.filter(F.col("toxic").isin(0, 1) & ~held_out(id_col))
+              .groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("double").alias("toxic"))
+              .orderBy(F.xxhash64("id"), "id").limit(max_rows))
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = saved(texts.join(F.broadcast(saved(sample, "sample")), "id").select("toxic", "text")
+                 .mapInArrow(_training_features, "toxic double, features array<int>, swapped array<int>"), "features")
+
+    share = rows.agg(F.avg("toxic")).first()[0] or 0.0
+    surplus = F.abs(F.sum("toxic") - F.count("*") * share) / F.sqrt(F.count("*"))
+    telling = (rows.select("toxic", F.explode("features").alias("slot")).groupBy("slot")
+               .agg(surplus.alias("surplus")).orderBy(F.desc("surplus"), "slot").limit(first_features))
+    chosen = np.array([r.slot for r in telling.collect()], np.int64)
+    while True:
+        model = fit_model(*_with_features(rows, chosen))
+        missed = _missed_features(rows, model, chosen) if 0 < share < 1 else chosen[:0]
+        if not len(missed):
+            return model
+        chosen = np.union1d(chosen, missed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None,
