@@ -18,7 +18,7 @@ import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from civicframe.llm.arrays import pack, ranges, unpack
 from civicframe.llm.words import byte_hashes, text_slices, utf8_bytes
 from civicframe.session import saved
 from civicframe.sources.tables import read_table
 
-_PART_BYTES = 2 << 20
+_PART_BYTES = 1 << 19
 _SPACE = ord(" ")
 # White space, and first bytes that white space beyond ASCII can have: next to these a space may belong to a run.
 _BLANK_BEFORE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
@@ -55,12 +56,6 @@ def word_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges, one range after another."""
-    ends = np.cumsum(length)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + length, length)
-
-
 @dataclass
 class Aligned:
     """Groups and links of some words.
@@ -85,7 +80,7 @@ class Aligned:
 
     def take(self, places: np.ndarray) -> Aligned:
         n_links = self.counts[-1]
-        links = self.links[_ranges((np.cumsum(n_links) - n_links)[places], n_links[places])]
+        links = self.links[ranges((np.cumsum(n_links) - n_links)[places], n_links[places])]
         return Aligned(self.counts[:, places], self.whole[places], [self.groups[i] for i in places.tolist()], links)
 
 
@@ -95,7 +90,7 @@ class TokenAligner:
     The memory is emptied when it is full.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 400_000):
+    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 200_000):
         self._most = most_words
         self._places: dict[int, int] = {}
         self._known = Aligned.none()
@@ -127,7 +122,9 @@ class TokenAligner:
     def align(self, words: list[bytes]) -> Aligned:
         """Groups and links of words that begin with a space; none where the tokens' bytes aren't the word's."""
         texts = [w[1:].decode("utf-8", "replace") for w in words]
-        ids = [[e.ids for e in self._a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)],
+        # In small runs: the library keeps about a kilobyte for each word of a run.
+        ids = [[e.ids for run in batched(texts, 4096)
+                for e in self._a.encode_batch_fast([" " + t for t in run], add_special_tokens=False)],
                self._b.encode(texts, num_threads=1)]
         whole = np.ones(len(words), bool)
         for tokens, table in zip(ids, (self._a_bytes, self._b_bytes)):
@@ -167,7 +164,7 @@ class TokenAligner:
 
         low = np.searchsorted(ends[1], starts[0], "right")
         count = np.searchsorted(starts[1], ends[0], "left") - low
-        links = np.repeat(flat[0], count) << 32 | flat[1][_ranges(low, count)]
+        links = np.repeat(flat[0], count) << 32 | flat[1][ranges(low, count)]
         n_links = np.bincount(word[0], weights=count, minlength=len(words)).astype(np.int64)
         return Aligned(np.array([*per_word, n_groups, n_links]), whole, groups, links)
 
@@ -208,8 +205,7 @@ def _part(aligner: TokenAligner, ids: pa.Array, texts: pa.Array) -> tuple[pa.Arr
     times = np.repeat(np.bincount(word[kept], minlength=len(first)), n_links)
     linked = np.bincount(link, weights=times, minlength=len(pairs)).astype(np.int64)
     return (pa.ListArray.from_arrays([0, len(documents)], documents),
-            *(pa.array([x.astype(np.int32).tobytes()]) for x in
-              (np.where(broken, 0, sizes), word[kept], n_links, link)),
+            *(pa.array([pack(x)]) for x in (np.where(broken, 0, sizes), word[kept], n_links, link)),
             pa.array([pairs], pa.list_(pa.int64())), pa.array([linked], pa.list_(pa.int64())))
 
 
@@ -257,7 +253,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col
         for batch in batches:
             for row in range(batch.num_rows):
                 found, *numbers, total, best = (column[row] for column in batch.columns)
-                sizes, words, n_links, links = (np.frombuffer(x.as_py(), np.int32) for x in numbers)
+                sizes, words, n_links, links = (unpack(x.as_py()) for x in numbers)
                 until, ends = np.cumsum(sizes), np.cumsum(n_links)
                 sums = [_sums(_sums(x.values.to_numpy(zero_copy_only=False).astype(np.int64)[links], ends)[words], until)
                         if len(links) else np.zeros(len(sizes), np.int64) for x in (best, total)]
