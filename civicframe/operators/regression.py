@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -37,6 +39,39 @@ def moments(train: DataFrame, keys: Sequence[str], features: Sequence[str], labe
         F.array(*[F.sum(F.col(f"_c{i}") * F.col(f"_c{p}")) for i in range(p)]).alias("_sxy"))
 
 
+def running_moments(blocks: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
+    """Moments of each block together with all blocks before it, from the blocks' own moments.
+
+    ``blocks`` is what ``moments`` returns for ``keys`` and the whole-number column
+    ``block``.  Expanding training windows thus count every row once, however many
+    windows it belongs to.
+    """
+    parts = ["n_train", "_means", "_sxx", "_sxy"]
+    listed = blocks.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(block, *parts))).alias("_blocks"))
+    schema = blocks.select(*keys, block, *parts).schema
+
+    def merge(batches):
+        for pdf in batches:
+            rows = []
+            for key, found in zip(pdf[list(keys)].itertuples(index=False), pdf["_blocks"]):
+                n, mean, products = 0, None, None
+                for part in found:
+                    own, size = np.asarray(part["_means"]), part["n_train"]
+                    p = len(own) - 1
+                    upper = np.triu_indices(p)
+                    sums = np.zeros((p + 1, p + 1))
+                    sums[upper], sums[:p, p] = part["_sxx"], part["_sxy"]
+                    if n:
+                        gap = own - mean
+                        sums += products + np.outer(gap, gap) * n * size / (n + size)
+                        own = mean + gap * size / (n + size)
+                    n, mean, products = n + size, own, sums
+                    rows.append((*key, part[block], n, mean.tolist(), sums[upper].tolist(), sums[:p, p].tolist()))
+            yield pd.DataFrame(rows, columns=schema.fieldNames())
+
+    return listed.mapInPandas(merge, schema)
+
+
 def solve_linear(mom: DataFrame, keys: Sequence[str], n_features: int, ridge: float | None) -> DataFrame:
     """Coefficients and intercept per group from its moments.
 
@@ -53,23 +88,21 @@ def solve_linear(mom: DataFrame, keys: Sequence[str], n_features: int, ridge: fl
     alpha = ridge
 
     def solve(batches):
-        import numpy as np_
-        import pandas as pd_
-
         for pdf in batches:
             intercepts, coefs = [], []
             for means, sxx, cy in zip(pdf["_means"], pdf["_sxx"], pdf["_sxy"]):
                 mx, my = means[:p], means[p]
-                c = np_.zeros((p, p))
-                c[np_.triu_indices(p)] = sxx
-                c = np_.triu(c) + np_.triu(c, 1).T
+                c = np.zeros((p, p))
+                c[np.triu_indices(p)] = sxx
+                c = np.triu(c) + np.triu(c, 1).T
                 if alpha is None:
-                    w = np_.linalg.pinv(c, hermitian=True) @ cy
+                    # Directions below this share of the largest are rounding errors of the sums.
+                    w = np.linalg.pinv(c, rcond=10 * p * np.finfo(float).eps, hermitian=True) @ cy
                 else:
-                    w = np_.linalg.solve(c + alpha * np_.eye(p), cy)
+                    w = np.linalg.solve(c + alpha * np.eye(p), cy)
                 intercepts.append(float(my - w @ mx))
                 coefs.append(w.tolist())
-            yield pd_.DataFrame({**{k: pdf[k] for k in key_names}, "n_train": pdf["n_train"],
+            yield pd.DataFrame({**{k: pdf[k] for k in key_names}, "n_train": pdf["n_train"],
                                  "intercept": intercepts, "coef": coefs})
 
     return mom.mapInPandas(solve, schema)

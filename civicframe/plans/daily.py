@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicframe.functions.dates import day_first_date, monday_zero_weekday
 from civicframe.functions.numbers import german_decimal
-from civicframe.operators.regression import moments, predict_linear, solve_linear
+from civicframe.operators.regression import moments, predict_linear, running_moments, solve_linear
 from civicframe.operators.series import (counter_drops, lagged_correlation, missing_days, ordered,
                                          repair_counters, series_features)
 from civicframe.operators.stats import correlation_matrix
@@ -262,8 +262,14 @@ def backtest_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fold_moments(folds: DataFrame) -> DataFrame:
-    """The training rows' moments per region and fold; both linear models are solved from them."""
-    return moments(folds.where(F.col("role") == "train"), [REGION, "fold"], FEATURES, "label")
+    """The training rows' moments per region and fold; both linear models are solved from them.
+
+    A fold trains on the rows before the first test, and on the test rows of the folds before it.
+    """
+    blocks = folds.where((F.col("role") == "test") | (F.col("fold") == 0)).withColumn(
+        "fold", F.when(F.col("role") == "test", F.col("fold") + 1).otherwise(0).cast("int"))
+    return running_moments(moments(blocks.where(F.col("fold") < N_FOLDS), [REGION, "fold"], FEATURES, "label"),
+                           [REGION], "fold")
 
 
 def linear_backtest(folds: DataFrame, sums: DataFrame, model: str, ridge: float | None) -> DataFrame:

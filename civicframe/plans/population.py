@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from civicframe.operators.bootstrap import line_band
 from civicframe.operators.forecast import line_fit
 from civicframe.operators.geo import nearest_neighbour_km
 from civicframe.operators.ranking import top_k_per_group
@@ -118,6 +119,11 @@ def share_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_fit(cov, ["stadt"], "service_per_10k", "migration_share")
 
 
+def share_trend_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's trend line at 100 service densities, with the band that holds 95% of resampled lines."""
+    return line_band(coverage_table(spark, tables_dir), ["stadt"], "service_per_10k", "migration_share", ["stadtteil_nr"])
+
+
 def nearest_service_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = read_table(spark, tables_dir, "service_sites").where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull())
@@ -238,7 +244,8 @@ def run_service_coverage_job(spark: SparkSession, tables_dir: str, out_dir: str
     write_parquet(coverage.orderBy(F.col("migration_share").desc_nulls_last(), *DISTRICT),
                   f"{target}/coverage")
     write_parquet(top_districts_history(spark, tables_dir), f"{target}/top_districts_history")
-    write_parquet(share_trend_fit(spark, tables_dir), f"{target}/share_trend_fit")
+    written = spark.read.parquet(f"{target}/coverage")
+    write_parquet(line_fit(written, ["stadt"], "service_per_10k", "migration_share"), f"{target}/share_trend_fit")
     write_parquet(nearest_service_distance(spark, tables_dir), f"{target}/nearest_service_distance")
     forest = share_forest(spark, tables_dir)
     write_parquet(regression_scores(holdout_predictions(forest), [], "actual", "predicted"), f"{target}/forest_scores")
