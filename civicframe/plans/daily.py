@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civicframe.functions.dates import day_first_date, monday_zero_weekday
 from civicframe.functions.numbers import german_decimal
+from civicframe.operators.pairwise import series_correlations
 from civicframe.operators.regression import moments, predict_linear, running_moments, solve_linear
 from civicframe.operators.series import (counter_drops, lagged_correlation, missing_days, ordered,
                                          repair_counters, series_features)
@@ -182,6 +183,12 @@ def lead_lag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lagged_correlation(daily_reports_clean(spark, tables_dir), [REGION], "date",
                               LEAD_LAG_PAIRS, MAX_LAG)
 
+
+def region_incidence_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which regions' waves run in step: correlation of the daily incidence of every two regions."""
+    clean = daily_reports_clean(spark, tables_dir).withColumnRenamed(REGION, "region")
+    return series_correlations(clean, "region", "date", "inzidenz_7d")
+
 # ---------------------------------------------------------------- features and folds
 
 
