@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from civicframe.llm.words import mix, text_slices, window_hashes
 from civicframe.sources.tables import read_table
@@ -69,11 +69,23 @@ _NEXT = np.array([after for row in _TABLE for after, _ in row], np.uint8)
 _MARKS = np.array([marks for row in _TABLE for _, marks in row], np.uint8)
 
 
+def _matching(pattern: str) -> np.ndarray:
+    """Code points that a pattern of the tokenizer library matches; letters and numbers all stand below 0x40000."""
+    points = np.array([c for c in range(0x40000) if not 0xD800 <= c < 0xE000])
+    runs = Split(Regex(f"{pattern}+"), "removed", invert=True).pre_tokenize_str("".join(map(chr, points.tolist())))
+    return np.concatenate([points[start:end] for _, (start, end) in runs])
+
+
 @lru_cache
 def _classes() -> np.ndarray:
-    """Class of every code point; the entry after the last one marks the end of a text."""
-    kinds = {"L": _LETTER, "N": _NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], _SYMBOL) for c in range(0x110000)] + [_END], np.uint8)
+    """Class of every code point; the entry after the last one marks the end of a text.
+
+    Letters and numbers are those of the tokenizer library, whose Unicode version may differ from Python's.
+    """
+    table = np.full(0x110001, _SYMBOL, np.uint8)
+    table[-1] = _END
+    table[_matching(r"\p{L}")] = _LETTER
+    table[_matching(r"\p{N}")] = _NUMBER
     table[_WHITE_POINTS] = _WHITE
     for letters, kind in (("stmd", _STMD), ("r", _R), ("v", _V), ("l", _L), ("e", _E), (" ", _SPACE), ("'", _APOSTROPHE)):
         table[[ord(c) for c in letters]] = kind

@@ -338,3 +338,16 @@ def test_message_passing_gives_exact_marginals():
     model = html_text.default_model()
     nodes = html_text.parse_page("<div><p>a</p><div class=text><p>b c</p><ul><li>d</li></ul></div></div><nav>x</nav>").nodes
     assert model.probabilities(nodes) == pytest.approx(exact_probabilities(nodes, model).tolist())
+
+
+def test_token_counts_of_letters_from_every_script():
+    """Letters that newer Unicode versions added are letters to the tokenizer, whatever Python takes them for."""
+    path = tokenizer("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as source:
+        counter = token_counts.TokenCounter(source.read())
+    library = Tokenizer.from_file(path)
+    draw = random.Random(12)
+    points = [c for c in range(0x32400) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(chr(draw.choice(points)) + draw.choice(["", "", " ", "a", "1", "'s", "!"]) for _ in range(60))
+             for _ in range(3000)]
+    assert counter.count(texts).tolist() == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
