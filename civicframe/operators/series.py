@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicframe.operators.stats import varies
+from civicframe.operators.stats import pearson
 
 
 def ordered(keys: Sequence[str], order_by: str):
@@ -99,36 +99,26 @@ def missing_days(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
 
 def lagged_correlation(df: DataFrame, keys: Sequence[str], order_by: str,
                        pairs: Sequence[tuple[str, str]], max_lag: int) -> DataFrame:
-    """r(k) = corr(x[t], y[t-k]) for k in -max_lag..max_lag, per series and pair.
+    """r(k) = corr(x[t], y[t-k]) for k in -max_lag..max_lag rows, per series and pair.
 
-    Rows are numbered within the series; each y row is shifted to the 2·max_lag+1
-    positions it pairs with and equi-joined to x on (series, position), so the
-    work spreads over (series, pair, lag) groups.
+    Each row takes the rows around it from its window frame and meets one of
+    them per lag, so the series are shuffled once and never joined.  Lags
+    longer than a series have a null r.
     """
     w = ordered(keys, order_by)
-    numbered = df.select(*keys, F.row_number().over(w).alias("_t"),
-                         *[F.col(c).cast("double").alias(c) for c in {c for p in pairs for c in p}])
-    x_side = numbered.select(*keys, "_t", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_pair"), F.col(a).alias("_x")) for i, (a, _) in enumerate(pairs)])))
+    columns = sorted({c for pair in pairs for c in pair})
+    partners = F.collect_list(F.struct(*[F.col(y) for y in sorted({y for _, y in pairs})]))
+    framed = df.select(*keys, order_by, *[F.col(c).cast("double").alias(c) for c in columns]).select(
+        *keys, *columns, F.row_number().over(w).alias("_t"), partners.over(w.rowsBetween(-max_lag, max_lag)).alias("_near"))
     lags = F.sequence(F.lit(-max_lag), F.lit(max_lag))
-    y_side = numbered.select(*keys, "_t", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_pair"), F.col(b).alias("_y")) for i, (_, b) in enumerate(pairs)])))
-    y_side = y_side.where(F.col("_y").isNotNull()).select(
-        *keys, "_pair", "_y", F.explode(lags).alias("lag"), "_t")
-    y_side = y_side.select(*keys, "_pair", "_y", "lag", (F.col("_t") + F.col("lag")).alias("_t"))
-    joined = x_side.where(F.col("_x").isNotNull()).join(y_side, [*keys, "_pair", "_t"])
-    n = F.count(F.lit(1))
-    sxx, syy, sxy = F.regr_sxx("_y", "_x"), F.regr_syy("_y", "_x"), F.regr_sxy("_y", "_x")
-    scored = joined.groupBy(*keys, "_pair", "lag").agg(
-        F.when((n >= 2) & varies(F.col("_x"), F.col("_y")) & varies(F.col("_y"), F.col("_x")),
-               sxy / F.sqrt(sxx * syy)).alias("r"))
-    # Lags with no overlapping rows still get a row, with a null r.
-    grid = df.select(*keys).distinct().select(
-        *keys, F.inline(F.array(*[F.struct(F.lit(i).alias("_pair"), F.lit(a).alias("x_column"),
-                                           F.lit(b).alias("y_column")) for i, (a, b) in enumerate(pairs)])))
-    grid = grid.select("*", F.explode(lags).alias("lag"))
-    out = grid.join(scored, [*keys, "_pair", "lag"], "left")
-    return out.select(*keys, "x_column", "y_column", F.col("lag").cast("int"), "r")
+    first = F.greatest(F.col("_t") - max_lag, F.lit(1))
+    met = framed.select("*", F.explode(lags).alias("lag")).withColumn(
+        "_y", F.get("_near", F.col("_t") - F.col("lag") - first)).drop("_near")
+    scored = met.groupBy(*keys, "lag").agg(*[
+        pearson(F.col(x), F.col("_y")[y])[1].alias(f"_r{i}") for i, (x, y) in enumerate(pairs)])
+    return scored.select(*keys, "lag", F.inline(F.array(*[
+        F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"), F.col(f"_r{i}").alias("r"))
+        for i, (x, y) in enumerate(pairs)]))).select(*keys, "x_column", "y_column", "lag", "r")
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order_by: str, value: str, bucket: Column,

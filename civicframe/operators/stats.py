@@ -209,17 +209,3 @@ def null_profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                         for i, c in enumerate(columns)])
     return grouped.select(*keys, "n_rows", F.inline(entries)).select(
         *keys, name, "n_rows", "missing_share")
-
-
-def least_squares_line(x: Column, y: Column) -> dict[str, Column]:
-    """Aggregate expressions of a least-squares line of y on x.
-
-    slope and intercept are null below two distinct x values.
-    """
-    n_x = F.count_distinct(F.when(y.isNotNull(), x))
-    ok = n_x >= 2
-    return {
-        "slope": F.when(ok, F.regr_slope(y, x)),
-        "intercept": F.when(ok, F.regr_intercept(y, x)),
-        "n_x": n_x,
-    }

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicframe.operators.forecast import line_fit, linear_forecast
+from civicframe.operators import geo
 from civicframe.operators.geo import nearest_neighbour_km
 from civicframe.operators.ranking import top_k_per_group
 from civicframe.operators.regression import moments, predict_linear, solve_linear
@@ -157,6 +158,32 @@ def test_nearest_neighbour_lonely_point(spark):
     assert nearest_neighbour_km(df, "id", "lat", "lon").first()["nearest_km"] is None
 
 
+def test_nearest_neighbour_in_dense_clusters(spark, monkeypatch):
+    """Thousands of distinct points within metres, thin surroundings and a ring that sees the cluster from afar."""
+    monkeypatch.setattr(geo, "RUN_POINTS", 16)
+    rng = random.Random(4)
+    points = [(52.5 + rng.random() * 4e-5, 13.4 + rng.random() * 7e-5) for _ in range(1500)]
+    points += [(52.5 + math.sin(i), 13.4 + 1.6 * math.cos(i)) for i in range(40)]
+    points += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "id long, lat double, lon double").repartition(5)
+    got = {r["id"]: r["nearest_km"] for r in geo.nearest_neighbour_km(df, "id", "lat", "lon").collect()}
+    want = brute_nearest(dict(enumerate(points)))
+    assert len(got) == len(points)
+    assert max(abs(got[i] - want[i]) for i in want) < 1e-8
+
+
+def test_pairs_within_a_distance(spark):
+    rng = random.Random(8)
+    points = {i: (48.0 + rng.random() / 10, 179.95 + rng.random() / 10) for i in range(150)}
+    points = {i: (lat, lon - 360 if lon > 180 else lon) for i, (lat, lon) in points.items()} | {900: (89.999, 0.0), 901: (89.999, 180.0)}
+    points[902] = points[5]
+    rows = [(i, *p) for i, p in points.items()] + [(903, 48.0, None)]
+    found = geo.pairs_within_km(spark.createDataFrame(rows, "id long, lat double, lon double"), "id", "lat", "lon", 1.5)
+    got = [tuple(r) for r in found.collect()]
+    want = {(a, b) for a in points for b in points if a != b and brute_nearest({a: points[a], b: points[b]})[a] <= 1.5}
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_previous_value_equals_lag(spark):
     """The bucketed previous value equals a plain per-key lag, across bucket edges."""
     rng = random.Random(5)
