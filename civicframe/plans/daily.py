@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civicframe.functions.dates import day_first_date, monday_zero_weekday
 from civicframe.functions.numbers import german_decimal
+from civicframe.operators.models import not_null
 from civicframe.operators.pairwise import series_correlations
 from civicframe.operators.regression import moments, predict_linear, running_moments, solve_linear
 from civicframe.operators.series import (counter_drops, lagged_correlation, missing_days, ordered,
@@ -209,6 +210,11 @@ def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting_frame(daily_reports_clean(spark, tables_dir))
 
 
+def complete_rows(frame: DataFrame) -> DataFrame:
+    """The rows that have a label and every feature of the linear models."""
+    return frame.where(not_null(["label", *FEATURES]))
+
+
 def expanding_folds(frame: DataFrame, n_splits: int = N_FOLDS) -> DataFrame:
     """Fold membership of complete rows: (region, fold, date, role) plus the row's values.
 
@@ -216,11 +222,8 @@ def expanding_folds(frame: DataFrame, n_splits: int = N_FOLDS) -> DataFrame:
     positions n-(splits-i)·m up to n-(splits-1-i)·m and trains on all earlier
     positions.  Regions with m = 0 have no folds.
     """
-    complete = frame.where(F.col("label").isNotNull())
-    for c in FEATURES:
-        complete = complete.where(F.col(c).isNotNull())
     w = ordered([REGION], "date")
-    numbered = complete.select("*", (F.row_number().over(w) - 1).alias("_pos"),
+    numbered = complete_rows(frame).select("*", (F.row_number().over(w) - 1).alias("_pos"),
                                F.count(F.lit(1)).over(Window.partitionBy(REGION)).alias("_n"))
     m = F.floor(F.col("_n") / (n_splits + 1))
     folds = numbered.select("*", m.alias("_m"), F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))).alias("fold"))
@@ -335,3 +338,33 @@ def run_daily_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def daily_series_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily_job(spark, tables_dir)
+
+# ---------------------------------------------------------------- outlook
+
+
+def outlook(frame: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Each ranked region's forecasts from its last seven rows, by the model that ranks first there.
+
+    A row forecasts the value seven rows later.  The linear models are fitted on all
+    complete rows; a forecast is null where the row lacks a value that the model needs.
+    """
+    best = ranking.where(F.col("rank") == 1).select(REGION, "model", "mae")
+    back = F.row_number().over(Window.partitionBy(REGION).orderBy(F.col("date").desc()))
+    rows = frame.withColumn("step", (HORIZON + 1 - back).cast("int")).where(F.col("step") >= 1).join(best, REGION)
+    sums = saved(moments(complete_rows(frame), [REGION], FEATURES, "label"), "outlook-moments")
+    for model, ridge in (("linear", None), ("ridge", RIDGE_ALPHA)):
+        fits = solve_linear(sums, [REGION], len(FEATURES), ridge)
+        rows = predict_linear(rows, fits, [REGION], FEATURES, out=model).drop(*[c for c in fits.columns if c != REGION])
+    forecast = F.coalesce(*[F.when(F.col("model") == m, F.col(m)) for m in ("naive", "seasonal_naive", "linear", "ridge")])
+    return rows.select(REGION, "step", F.col("date").alias("origin_date"), "model", forecast.alias("forecast"), "mae")
+
+
+def incidence_outlook(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts each region's next seven reports with the winner of its backtest, beside that model's past error.
+
+    Writes all tables of the backtest, the leaderboard among them, and the forecast as ``outlook``.
+    """
+    target = output_dir(spark, "incidence-outlook", out_dir)
+    ranking = run_daily_job(spark, tables_dir, target)
+    write_parquet(outlook(forecasting_frame(spark.read.parquet(f"{target}/clean")), ranking), f"{target}/outlook")
+    return spark.read.parquet(f"{target}/outlook")

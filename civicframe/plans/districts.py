@@ -1,4 +1,5 @@
-"""City districts: one profile from all sources, related traits, facilities per resident and climate.
+"""City districts: one profile from all sources, related traits, cheaper alternatives, facilities per resident,
+climate, and which sources know a district.
 
 Sources name districts differently: by number, by a code such as '011', or by
 name.  Each is aggregated to one row per district first, so no join adds, drops
@@ -7,15 +8,19 @@ or multiplies a district.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions.text import recode
 from civicframe.operators.columns import numeric_columns
 from civicframe.operators.geo import points_in_areas
+from civicframe.operators.similarity import similar_below
 from civicframe.operators.stats import correlation_matrix
 from civicframe.plans import facilities, housing, population, schools, sensors
 from civicframe.plans.common import output_dir, write_parquet
+from civicframe.session import saved
 from civicframe.sources.tables import read_table
 
 DISTRICT = population.DISTRICT
@@ -85,6 +90,61 @@ def run_profile_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_parquet(trait_correlation(profile), f"{target}/trait_correlation")
     return profile
 
+# ---------------------------------------------------------------- cheaper alternatives
+
+TRAITS = ["migration_share", "service_per_10k", "foreign_share", "non_german_pupil_share", "facilities_per_resident"]
+
+
+def alternatives(profile: DataFrame) -> DataFrame:
+    """The five districts most like each district, in any city, whose land is cheaper."""
+    priced = profile.where(F.col("median_land_value").isNotNull()).withColumn(
+        "facilities_per_resident", population.ratio(F.col("n_facilities"), F.col("einwohner")))
+    found = similar_below(priced, DISTRICT, TRAITS, "median_land_value")
+    own = priced.select(*DISTRICT, F.col("median_land_value").alias("land_value"))
+    other = priced.select(F.col("stadt").alias("other_stadt"), F.col("stadtteil_nr").alias("other_stadtteil_nr"),
+                          F.col("stadtteil").alias("other_stadtteil"), F.col("median_land_value").alias("other_land_value"))
+    return found.join(own, DISTRICT).join(other, ["other_stadt", "other_stadtteil_nr"]).select(
+        *DISTRICT, "rank", "other_stadt", F.col("other_stadtteil_nr").alias("other_nr"), "other_stadtteil", "distance",
+        "land_value", "other_land_value")
+
+
+def affordable_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every district, the most similar ones with cheaper land, to support housing decisions."""
+    return alternatives(saved(district_profile(spark, tables_dir), "district-profile"))
+
+# ---------------------------------------------------------------- sources
+
+
+def key_audit(sources: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each source per city and district number, and all names in use.
+
+    Each source has the columns stadt, stadtteil_nr and stadtteil.  Rows without a
+    number stand together under a null one, so a source's counts add up to its rows.
+    """
+    named = [rows.select(F.lit(source).alias("source"), *DISTRICT, "stadtteil") for source, rows in sources.items()]
+    counts = reduce(DataFrame.unionByName, named).groupBy(*DISTRICT, "source").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("stadtteil").alias("names"))
+    return counts.groupBy(*DISTRICT).agg(
+        F.count(F.lit(1)).cast("int").alias("n_sources"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("source", "n")))).alias("rows_by_source"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"))
+
+
+def district_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sources know each district, and under which names, so that joins don't lose rows unseen."""
+    sheet = "^(.*)_[0-9]+_Tab5$"
+    foreign = housing.nationality_top3_share(spark, tables_dir).where(F.col("blatt").rlike(sheet))
+    columns = {
+        "school_counts": (schools.school_composition(spark, tables_dir), "stadt", "district_code", "district_name"),
+        "facilities": (read_table(spark, tables_dir, "facilities"), "ort", "statistischer_bezirk_nr", "statistischer_bezirk"),
+        "sheet_cells": (foreign.withColumn("stadt", F.regexp_extract("blatt", sheet, 1)), "stadt", "stadtteil_code",
+                        "stadtteil_name")}
+    sources = {name: read_table(spark, tables_dir, name) for name in ("population_panel", "service_sites", "district_areas")}
+    for name, (rows, city, number, label) in columns.items():
+        sources[name] = rows.select(F.col(city).alias("stadt"), district_number(F.col(number)).alias("stadtteil_nr"),
+                                    F.col(label).alias("stadtteil"))
+    return key_audit(sources)
+
 # ---------------------------------------------------------------- facilities per resident
 
 
