@@ -264,18 +264,31 @@ def test_fingerprints_recover_the_changed_passages():
     lines = [" ".join(words(draw, 3)) for _ in range(400)]
     old = ["\n".join(lines), "same", None, "", " ".join(words(draw, 500))]
     new = ["\n".join([*lines[:200], "one new line", *lines[201:]]), "same", "", "x", " ".join(words(draw, 500))]
-    digest, pair, sign, total = fingerprints.differing_passages(pa.array(old), pa.array(new))
+    prints = [fingerprints.fingerprint_texts(pa.array(x)) for x in (old, new)]
+    digest, pair, sign, total = fingerprints.differing_passages(*prints)
     (a, a_pair), (b, b_pair) = (fingerprints.passage_digests(pa.array(x)) for x in (old, new))
     for i in range(len(old)):
         left, right = set(a[a_pair == i].tolist()), set(b[b_pair == i].tolist())
         assert set(digest[(pair == i) & (sign == 1)].tolist()) == left - right
         assert set(digest[(pair == i) & (sign == -1)].tolist()) == right - left
-    near = fingerprints.likeness(pa.array(old), pa.array(new))
+        assert total[i] == len(left) + len(right)
+    near = fingerprints.likeness(*prints)
     assert near[0] > 0.98 and near[1:3].tolist() == [1, 1] and near[3] == 0 and near[4] < 0.2
     prints = fingerprints.fingerprint_texts(pa.array(["a b", "a b", "a c", None, ""]))
     assert prints[0] == prints[1] != prints[2] and prints[3] == prints[4]
 
 
+def test_fingerprints_compare_texts_of_any_length():
+    draw = random.Random(7)
+    texts = [" ".join(words(draw, draw.choice([0, 1, 5, 40, 300, 4000]))) for _ in range(120)]
+    left, right = pa.array(texts), pa.array([draw.choice(texts) + draw.choice(["", " more", "\n" + t]) for t in texts])
+    digests, owner = zip(*(fingerprints.passage_digests(x) for x in (left, right)))
+    near = fingerprints.likeness(fingerprints.fingerprint_texts(left), fingerprints.fingerprint_texts(right))
+    for i in range(len(texts)):
+        a, b = (set(d[o == i].tolist()) for d, o in zip(digests, owner))
+        assert near[i] == pytest.approx(2 * len(a & b) / (len(a) + len(b)) if a or b else 1)
+
+
 def test_chat_logs_fold_and_read_back(spark):
     control = "</s>[INST] <|im_end|> <\\|x [/INST]<"
     rows = [(1, 0, "m0", "start", "user", control), (1, 1, "m1", "start", "assistant", "dra"),
