@@ -1,22 +1,23 @@
 """Main text of web pages by belief propagation over their element trees.
 
-Each block element is a node that is main text or not.  What an element looks
-like (tag, class words, share of links, length) speaks for one of the two, and
-parents and children tend to agree.  One pass from the leaves to the root and
-one back give every node's exact probability; the tables behind both are
-counted on labelled pages.
+Each block element is a node of one of three kinds: the frame that holds the
+page together, main text, or anything else.  Main text may hold other things,
+but these hold no main text.  What an element looks like (tag, class words,
+share of links, length) speaks for its kind within its parent's.  One pass from
+the leaves to the root and one back give every node's exact probability; the
+tables behind them are counted on labelled pages.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
-from math import exp, log
+from math import exp, log, log1p
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ SILENT = frozenset("head title script style noscript template svg math iframe ob
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var".split())
+# Elements that only cut the text of the element around them into pieces.
+FLOW = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 tbody thead tfoot tr td th blockquote pre figcaption".split())
 # What may stand in a page's head; anything else ends it, since its end tag may be left out.
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Open elements that a new one of the second group ends.
@@ -41,13 +44,19 @@ _SCOPES = frozenset("table ul ol dl article section div main body".split())
 
 @dataclass
 class Node:
-    """A block element: what it looks like and where it stands."""
+    """A block element: what it looks like and where it stands.
+
+    ``holder`` is the element whose text this one cuts into pieces, or itself; ``held``
+    counts the characters a holder has in all its pieces and ``linked`` those in links.
+    """
 
     parent: int
     tag: str
     marks: frozenset[str]
+    holder: int
     label: str | None = None
     text: int = 0
+    held: int = 0
     linked: int = 0
 
 
@@ -55,19 +64,20 @@ class Node:
 class Page(HTMLParser):
     """The block elements of a page in document order, and its text as pieces per node and line break."""
 
-    nodes: list[Node] = field(default_factory=lambda: [Node(-1, "", frozenset())])
+    nodes: list[Node] = field(default_factory=lambda: [Node(-1, "", frozenset(), 0)])
     pieces: list[tuple[int, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._open: list[tuple[str, int]] = []
+        self._open: list[tuple[str, int]] = []  # tags and the nodes that their text belongs to
         self._silent = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD:
             self._end_head(inside=tag == "body")
         if tag in EMPTY:
-            self.pieces.append((self._node(), " ") if tag != "hr" else (-1, ""))
+            if tag in ("br", "hr"):  # a line break is white space, a rule ends the block
+                self.pieces.append((self._node(), " ") if tag == "br" else (-1, ""))
             return
         for i in range(len(self._open) - 1, -1, -1):
             name = self._open[i][0]
@@ -77,10 +87,12 @@ class Page(HTMLParser):
             if name in _SCOPES:
                 break
         node = self._node()
-        if tag not in INLINE:
+        # Silent elements and what they hold leave the line around them whole.
+        if tag not in INLINE and tag not in SILENT and not self._silent:
             given = {k: v or "" for k, v in attrs}
             words = re.findall(r"[a-z]+", " ".join(given.get(k, "") for k in ("class", "id", "role")).lower())
-            self.nodes.append(Node(node, tag, frozenset(words), given.get("data-label")))
+            holder = self.nodes[node].holder if tag in FLOW else len(self.nodes)
+            self.nodes.append(Node(node, tag, frozenset(words), holder, given.get("data-label")))
             node = len(self.nodes) - 1
             self.pieces.append((-1, ""))
         self._open.append((tag, node))
@@ -100,7 +112,9 @@ class Page(HTMLParser):
             node, size = self._node(), len(data)
             self.pieces.append((node, data))
             self.nodes[node].text += size
-            self.nodes[node].linked += size if self._links else 0
+            holder = self.nodes[self.nodes[node].holder]
+            holder.held += size
+            holder.linked += size if self._links else 0
 
     def _end_head(self, inside: bool = False) -> None:
         """Close a head that is the innermost open element, or with ``inside`` one with open elements in it too."""
@@ -113,11 +127,12 @@ class Page(HTMLParser):
         return self._open[-1][1] if self._open else 0
 
     def _close(self, to: int) -> None:
+        around = self._open[to - 1][1] if to else 0
+        if self._node() != around:
+            self.pieces.append((-1, ""))
         for tag, _ in self._open[to:]:
             self._silent -= tag in SILENT
             self._links -= tag == "a"
-            if tag not in INLINE:
-                self.pieces.append((-1, ""))
         del self._open[to:]
 
 
@@ -129,83 +144,120 @@ def parse_page(html: str) -> Page:
     return page
 
 
-def _signs(node: Node) -> list[tuple[str, str]]:
-    """What speaks for or against a node: its tag with the kind and length of its text, and its class words."""
-    share = "none" if not node.text else "links" if node.linked > node.text / 2 else "text"
-    size = "none" if not node.text else "short" if node.text < 40 else "long"
-    return [("tag", f"{node.tag} {share} {size}"), *(("word", w) for w in sorted(node.marks))]
+def _signs(node: Node, known: Container[str] | None = None) -> list[tuple[str, str]]:
+    """What speaks for or against a node: its class words, and for a holder of text its tag and how much it holds.
+
+    Words that aren't ``known`` count as none; a tag without words is a sign of its own.
+    """
+    words = [("word", w) for w in sorted(node.marks) if known is None or w in known]
+    if node.tag in FLOW:
+        return words
+    share = "links" if node.linked > node.held / 2 else "text"
+    size = sum(node.held > least for least in (0, 40, 150, 600))
+    return [("tag" if words else "bare tag", node.tag), ("text", f"{share} {size}"), *words]
+
+
+FRAME, OTHER, MAIN = range(3)
+# What a node can be within its parent: (the parent's kind, its own).
+PLACES = ((FRAME, FRAME), (FRAME, OTHER), (FRAME, MAIN), (OTHER, OTHER), (MAIN, MAIN), (MAIN, OTHER))
+
+
+_WRAPPER = [("bare tag", "div"), ("text", "text 0")]
+_SAME_KIND = [0.0 if parent == own else -1e300 for parent, own in PLACES]
 
 
 @dataclass
 class PageModel:
-    """Log-odds of each sign, and the log-probabilities of a child's label given its parent's."""
+    """Log-probabilities per place: of each sign there, and of the place given the parent's kind.
 
-    signs: dict[tuple[str, str], float]
-    follows: tuple[tuple[float, float], tuple[float, float]]
+    The latter differ between holders of text and the pieces that they are cut into.
+    """
+
+    signs: dict[tuple[str, str], tuple[float, ...]]
+    places: dict[bool, tuple[float, ...]]
+
+    def weights(self, nodes: list[Node]) -> list[list[float]]:
+        """How well each node fits each place; a wrapper right inside another is of the same kind."""
+        known = {word for kind, word in self.signs if kind == "word"}
+        found = []
+        for node in nodes:
+            signs = _signs(node, known)
+            if signs == _WRAPPER == _signs(nodes[node.parent], known):
+                found.append(_SAME_KIND)
+            else:
+                found.append([sum(w) for w in zip(self.places[node.tag in FLOW], *[
+                    self.signs[sign] for sign in signs if sign in self.signs])])
+        return found
 
     def probabilities(self, nodes: list[Node]) -> list[float]:
-        """Exact probability of every node to be main text, by one pass up the tree and one down."""
-        weight = [(0.0, sum(self.signs.get(sign, 0.0) for sign in _signs(node))) for node in nodes]
-        up = [(0.0, 0.0)] * len(nodes)
-        below = [list(w) for w in weight]
+        """Exact probability of every node to be main text, by one pass up the tree and one down.
+
+        The root is always frame.
+        """
+        weight = self.weights(nodes)
+        below = [[0.0, 0.0, 0.0] for _ in nodes]
+        up = [(0.0, 0.0, 0.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
-            up[i] = tuple(_log_sum(below[i][0] + self.follows[y][0], below[i][1] + self.follows[y][1]) for y in (0, 1))
+            (frame, other, main), w = below[i], weight[i]
+            up[i] = (_log_sum(_log_sum(frame + w[0], other + w[1]), main + w[2]), other + w[3],
+                     _log_sum(main + w[4], other + w[5]))
             parent = below[nodes[i].parent]
-            parent[0] += up[i][0]
-            parent[1] += up[i][1]
-        belief = [tuple(below[0])] + [(0.0, 0.0)] * (len(nodes) - 1)
+            for kind in (FRAME, OTHER, MAIN):
+                parent[kind] += up[i][kind]
+        belief = [(0.0, -1e300, -1e300)] * len(nodes)
         for i in range(1, len(nodes)):
-            above = belief[nodes[i].parent]
-            rest = (above[0] - up[i][0], above[1] - up[i][1])
-            belief[i] = tuple(below[i][y] + _log_sum(rest[0] + self.follows[0][y], rest[1] + self.follows[1][y])
-                              for y in (0, 1))
-        return [1 / (1 + exp(min(700.0, no - yes))) for no, yes in belief]
+            (frame, other, main), w = (a - b for a, b in zip(belief[nodes[i].parent], up[i])), weight[i]
+            found = (below[i][FRAME] + frame + w[0],
+                     below[i][OTHER] + _log_sum(_log_sum(frame + w[1], other + w[3]), main + w[5]),
+                     below[i][MAIN] + _log_sum(frame + w[2], main + w[4]))
+            total = _log_sum(_log_sum(found[0], found[1]), found[2])
+            belief[i] = tuple(f - total for f in found)
+        return [exp(b[MAIN]) for b in belief]
 
 
 def _log_sum(a: float, b: float) -> float:
-    top = max(a, b)
-    return top + log(exp(a - top) + exp(b - top))
+    return a + log1p(exp(b - a)) if a > b else b + log1p(exp(a - b))
 
 
 def train_page_model(pages: Iterable[str]) -> PageModel:
-    """Count signs and parent-child pairs on labelled pages.
+    """Count signs and places on labelled pages.
 
     In these, ``data-label="main"`` or ``"other"`` on an element labels it and what it
-    holds, up to the next label inside; unlabelled pages are "other".
+    holds, up to the next label inside; what stands outside of labels is frame.
     """
-    signs: tuple[Counter, Counter] = (Counter(), Counter())
-    pairs, totals = Counter(), Counter()
+    signs, places = defaultdict(Counter), {False: Counter(), True: Counter()}
     for html in pages:
         nodes = parse_page(html).nodes
-        labels = [0]
+        kinds = [FRAME]
         for node in nodes[1:]:
-            own = labels[node.parent] if node.label is None else int(node.label == "main")
-            labels.append(own)
-            pairs[labels[node.parent], own] += 1
-            totals[own] += 1
-            signs[own].update(_signs(node))
-    odds = {sign: log((signs[1][sign] + 0.2) / (totals[1] + 0.4)) - log((signs[0][sign] + 0.2) / (totals[0] + 0.4))
-            for sign in signs[0] | signs[1]}
-    follows = tuple(tuple(log((pairs[y, c] + 0.5) / (pairs[y, 0] + pairs[y, 1] + 1)) for c in (0, 1)) for y in (0, 1))
-    return PageModel(odds, follows)
+            kinds.append(kinds[node.parent] if node.label is None else MAIN if node.label == "main" else OTHER)
+            place = PLACES.index((kinds[node.parent], kinds[-1]))
+            places[node.tag in FLOW][place] += 1
+            for sign in _signs(node):
+                signs[sign][place] += 1
+    total = places[False]  # pieces bear no signs but words, which the labelled pages give them none of
+    return PageModel(
+        {sign: tuple(log((seen[i] + 0.2) / (total[i] + 0.4)) for i in range(len(PLACES))) for sign, seen in signs.items()},
+        {piece: tuple(log((seen[i] + 0.5) / (sum(seen[j] for j, (kind, _) in enumerate(PLACES) if kind == parent) + 1.5))
+                      for i, (parent, _) in enumerate(PLACES)) for piece, seen in places.items()})
 
 
 # Layouts for the labelled pages: elements that hold main text, and kinds of other elements with their class words.
 MAIN_ELEMENTS = ("article", "main", "section class=article", "div class=article", "div class=content", "div id=main",
-                 "div class=post", "div class=entry", "div class=story", "div class=text", "div class=body", "div",
-                 "article", "article class=post", "main id=content", "div role=main")
-OTHER_TEXTS = ("footer", "aside", "header", "div class=ad", "div class=ads", "div class=advert", "div class=advertisement",
+                 "div class=post", "div class=entry", "div class=story", "div class=text", "div class=body",
+                 "article", "article class=post", "main id=content", "div role=main", *["div", "section"] * 6)
+OTHER_TEXTS = (*("footer", "aside", "header", "form") * 3, "div class=ad", "div class=ads", "div class=advert", "div class=advertisement",
                "div class=sponsor", "div class=promo", "div class=banner", "div class=cookie", "div class=consent",
                "div class=notice", "div class=popup", "div class=sidebar", "div class=footer", "div class=header",
-               "section class=comments", "div class=comment", "div id=comments", "div class=newsletter", "form",
+               "section class=comments", "div class=comment", "div id=comments", "div class=newsletter",
                "div class=subscribe", "div class=related", "div class=disclaimer", "div class=copyright", "dialog",
                "div role=complementary", "div role=banner", "div role=contentinfo", "div class=alert", "div class=widget")
-OTHER_LINKS = ("nav", "nav class=menu", "div class=nav", "div class=menu", "div class=navigation", "div class=breadcrumb",
+OTHER_LINKS = (*["nav"] * 4, "nav class=menu", "div class=nav", "div class=menu", "div class=navigation", "div class=breadcrumb",
                "div class=share", "div class=social", "div class=tags", "div class=pagination", "ul class=menu",
                "div role=navigation")
 
 
-def labelled_pages(count: int = 300, seed: int = 5) -> list[str]:
+def labelled_pages(count: int = 1500, seed: int = 5) -> list[str]:
     """Made-up labelled pages in many layouts, the same in every run."""
     draw = random.Random(seed)
 
@@ -218,15 +270,15 @@ def labelled_pages(count: int = 300, seed: int = 5) -> list[str]:
 
     def other() -> str:
         if draw.random() < 0.4:
-            return element(draw.choice(OTHER_LINKS),
-                           "<ul>" + f"<li><a>{words(1, 3)}</a></li>" * draw.randint(2, 8) + "</ul>", "other")
-        text = words(3, 60)
+            links = draw.choice((f"<li><a>{words(1, 3)}</a></li>", f"<a>{words(1, 3)}</a> ")) * draw.randint(2, 8)
+            return element(draw.choice(OTHER_LINKS), f"<ul>{links}</ul>" if links[1] == "l" else links, "other")
+        text, head = words(3, 60), draw.choice(("h1", "h2", "h3", "h4", "blockquote", "pre", "table><tr><td"))
         return element(draw.choice(OTHER_TEXTS), draw.choice((text, f"<p>{text}</p>", f"<p>{text}</p>" * 3,
-                                                              f"<div><p>{text}</p></div>", f"<h3>{text}</h3><p>{text}</p>")),
-                       "other")
+                                                              f"<div><p>{text}</p></div>", f"<div>{text}</div>",
+                                                              f"<{head}>{words(1, 6)}</{head}><p>{text}</p>")), "other")
 
     def block() -> str:
-        tag = draw.choice(("p",) * 12 + ("h2", "blockquote", "pre", "h3"))
+        tag = draw.choice(("p",) * 12 + ("h2", "blockquote", "pre", "h3", "div", "div"))
         if draw.random() < 0.1:
             return "<ul>" + f"<li>{words(2, 20)}</li>" * draw.randint(2, 5) + "</ul>"
         if draw.random() < 0.05:
@@ -236,13 +288,16 @@ def labelled_pages(count: int = 300, seed: int = 5) -> list[str]:
     pages = []
     for _ in range(count):
         inside = [f"<h1>{words(2, 9)}</h1>", *(block() for _ in range(draw.randint(1, 12)))]
-        for _ in range(draw.randint(0, 2)):
+        for _ in range(draw.randint(0, 4)):
             inside.insert(draw.randint(1, len(inside)), other())
         main = element(draw.choice(MAIN_ELEMENTS), "".join(inside), "main")
-        if draw.random() < 0.3:
+        for _ in range(draw.choice((0, 0, 1, 2))):
             main = f"<div>{main}</div>"
         before, after = ("".join(other() for _ in range(draw.randint(1, 4))) for _ in range(2))
-        pages.append(f"<html><body>{before}{main}{after}</body></html>")
+        page = f"<body>{before}{main}{after}</body>"
+        if draw.random() < 0.1:  # the text stands in the body itself
+            page = element("body", before + "".join(inside) + after, "main")
+        pages.append(f"<html>{page}</html>")
     return pages
 
 

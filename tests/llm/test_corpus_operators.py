@@ -6,6 +6,7 @@ All texts, labels and chat turns here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -336,14 +337,15 @@ def test_a_head_without_end_tag_keeps_the_page():
 
 
 def exact_probabilities(nodes, model):
-    """Marginals by summing over every labelling of a small tree."""
-    sums, total = np.zeros(len(nodes)), 0.0
-    for state in range(2 ** len(nodes)):
-        labels = [state >> i & 1 for i in range(len(nodes))]
-        weight = sum(model.signs.get(s, 0.0) for n, y in zip(nodes, labels) if y for s in html_text._signs(n))
-        weight += sum(model.follows[labels[n.parent]][y] for n, y in zip(nodes[1:], labels[1:]))
-        total += np.exp(weight)
-        sums += np.exp(weight) * np.array(labels)
+    """Marginals by summing over every labelling of a small tree whose root is frame."""
+    sums, total, weights = np.zeros(len(nodes)), 0.0, model.weights(nodes)
+    for kinds in itertools.product(range(3), repeat=len(nodes) - 1):
+        kinds = (html_text.FRAME, *kinds)
+        places = [(kinds[n.parent], kind) for n, kind in zip(nodes[1:], kinds[1:])]
+        if all(place in html_text.PLACES for place in places):
+            chance = np.exp(sum(w[html_text.PLACES.index(place)] for w, place in zip(weights[1:], places)))
+            total += chance
+            sums += chance * (np.array(kinds) == html_text.MAIN)
     return sums / total
 
 
@@ -364,3 +366,32 @@ def test_token_counts_of_letters_from_every_script():
     texts = ["".join(chr(draw.choice(points)) + draw.choice(["", "", " ", "a", "1", "'s", "!"]) for _ in range(60))
              for _ in range(3000)]
     assert counter.count(texts).tolist() == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+PAGE_PARTS = [
+    ('<div class="wrap"><div class="mw-parser-output">{}</div></div>', "unknown class words"),
+    ("<div>" * 3000 + "{}" + "</div>" * 3000, "deep nesting"),
+    ("<article>{}<footer>Filed under news by the editor</footer></article>", "footer"),
+    ("<article>{}<form>Your name <input> and your mail <input></form></article>", "form"),
+    ("<article><nav><a>Part one</a> <a>Part two</a></nav>{}</article>", "menu"),
+    ("<article><header>By our own reporter, today</header>{}<aside>Read this other story of ours</aside></article>", "header, aside"),
+    ('<main><section class="xq">{}</section><section class="comments"><p>I do not agree with this at all</p></section></main>',
+     "comments"),
+]
+
+
+@pytest.mark.parametrize("around", [p for p, _ in PAGE_PARTS], ids=[name for _, name in PAGE_PARTS])
+def test_articles_without_what_stands_around_them(around):
+    """Made-up pages: the article is found by its text, and other parts inside it are left out."""
+    lines = ["A title", "The first paragraph tells what happened, where and to whom it did.", "Then come the details, at length, "
+             "with numbers and names.", "Short end."]
+    article = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    html = f"<body><nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav>{around.format(article)}<footer>Imprint</footer>"
+    assert html_text.main_text(html, html_text.default_model()) == "\n\n".join(lines)
+
+
+def test_silent_elements_leave_the_line_whole():
+    html = ("<article><h1>On lines</h1><p>See <svg><g><path></path></g></svg> this<script>x()</script> super<wbr>market, and<br>"
+            "go <button>Buy</button>on with the text of the line.</p></article>")
+    assert html_text.main_text(html, html_text.default_model()) == (
+        "On lines\n\nSee this supermarket, and go on with the text of the line.")
