@@ -141,6 +141,16 @@ def test_attributions_equal_shapley_values_over_all_subsets(spark):
     assert [r.feature for r in ranking] == sorted("abc", key=lambda n: (-means[n], n))
     assert ranking[0].mean_abs_attribution == near(max(means.values()))
 
+
+def test_rows_of_one_partition_are_explained_by_several_tasks(spark):
+    inf = np.inf
+    tree = LeafTables(value=[np.array([1.0, 3.0])], lo=[np.array([[-inf], [50.0]])], hi=[np.array([[50.0], [inf]])],
+                      share=[np.array([[0.5], [0.5]])])
+    got = tree_attributions(spark.range(100).coalesce(1), ["id"], ["id"], tree)
+    rows = got.select("id", "attribution", F.spark_partition_id().alias("task")).collect()
+    assert {r.id: r.attribution for r in rows} == {i: -1.0 if i <= 50 else 1.0 for i in range(100)}
+    assert len({r.task for r in rows}) > 1
+
 # ---------------------------------------------------------------- daily series
 
 
