@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -41,3 +41,14 @@ def first_present(df: DataFrame, target: str, candidates: Sequence[str]) -> Data
     found = present_columns(df, candidates)
     value = F.coalesce(*[F.col(f"`{name}`") for name in found]) if found else F.lit(None).cast("string")
     return df.withColumn(target, value).drop(*[name for name in found if name != target])
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows for which ``condition`` on columns that ``df`` computes holds.
+
+    A plain filter moves below the columns' computation and repeats their
+    expressions wherever it uses them; long ones, such as parsed instants, then
+    take several times as long.  This one reads the computed values.
+    """
+    kept = F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")
+    return df.select("*", kept).drop("_kept")
