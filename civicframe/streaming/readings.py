@@ -21,9 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from civicframe.functions.dates import utc_day, utc_hour
-from civicframe.plans.sensors import (READING_COLUMNS, enrich, latest_records, quarantined, typed_records,
+from civicframe.plans.common import write_parquet
+from civicframe.plans.sensors import (DEVICE, READING_COLUMNS, enrich, latest_records, quarantined, typed_records,
                                       winning_records)
 
+HOURLY_COLUMNS = ["reading_id", DEVICE, "measured_at", "received_at", "temperature"]
+
 RAW_SCHEMA = StructType([
     StructField("reading_id", LongType()), StructField("device_id", StringType()),
     StructField("messdatum", StringType()), StructField("empfangen_am", TimestampType()),
@@ -41,13 +44,13 @@ def hourly_aggregates(readings: DataFrame) -> DataFrame:
 
 
 def read_readings_table(spark: SparkSession, table_dir: str, upto_batch: int | None = None,
-                        days: list | None = None) -> DataFrame:
+                        days: list | None = None, columns: list[str] = READING_COLUMNS) -> DataFrame:
     rows = spark.read.parquet(f"{table_dir}/readings")
     if upto_batch is not None:
         rows = rows.where(F.col("batch_id") <= upto_batch)
     if days is not None:
         rows = rows.where(F.col("day").isin(days))
-    return latest_records(rows.select(*READING_COLUMNS))
+    return latest_records(rows, columns)
 
 
 def read_hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -59,31 +62,33 @@ def read_hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_readings_stream(spark: SparkSession, landing_dir: str, sites: DataFrame, table_dir: str,
-                          checkpoint_dir: str, hourly: bool = True, files_per_batch: int = 1,
+                          checkpoint_dir: str, hourly: bool = True, files_per_batch: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Start the ingestion stream over Parquet files landing in ``landing_dir``."""
+    """Start the ingestion stream over Parquet files landing in ``landing_dir``.
+
+    A batch takes all files that have landed since the last one, or some at a
+    time: each batch writes its days and reads them again for the hourly table,
+    so one batch per file would make large deliveries slow.
+    """
     table_dir = table_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         quarantined(batch).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch_id={batch_id}")
         fresh = enrich(winning_records(typed_records(batch)), sites).withColumn("day", utc_day(F.col("measured_at")))
-        (fresh.write.mode("overwrite").partitionBy("day").parquet(f"{table_dir}/readings/batch_id={batch_id}"))
+        write_parquet(fresh, f"{table_dir}/readings/batch_id={batch_id}", ["day"], cluster_by=[DEVICE, "measured_at"])
         if hourly:
             # A batch without a valid instant leaves no file to take the schema from.
-            touched = (spark.read.schema(fresh.schema).parquet(f"{table_dir}/readings/batch_id={batch_id}")
-                       .select("device_id", utc_hour(F.col("measured_at")).alias("hour_start"), "day")
-                       .distinct().persist())
-            days = [r[0] for r in touched.select("day").distinct().collect()]
-            current = read_readings_table(spark, table_dir, upto_batch=batch_id, days=days) if days else fresh
-            hours = hourly_aggregates(current).join(touched.select("device_id", "hour_start"),
-                                                    ["device_id", "hour_start"], "left_semi")
+            written = spark.read.schema(fresh.schema).parquet(f"{table_dir}/readings/batch_id={batch_id}")
+            touched = written.select(DEVICE, utc_hour(F.col("measured_at")).alias("hour_start")).distinct()
+            days = [r[0] for r in written.select("day").distinct().collect()]
+            current = (read_readings_table(spark, table_dir, upto_batch=batch_id, days=days, columns=HOURLY_COLUMNS)
+                       if days else fresh)
+            hours = hourly_aggregates(current).join(touched, [DEVICE, "hour_start"], "left_semi")
             hours.write.mode("overwrite").parquet(f"{table_dir}/hourly/batch_id={batch_id}")
-            touched.unpersist()
-        batch.unpersist()
 
-    stream = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    stream = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    writer = stream.parquet(landing_dir).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from civicframe.operators.forecast import line_fit
 from civicframe.operators.series import lagged_correlation
 from civicframe.operators.stats import correlation_matrix
-from civicframe.plans import accidents, daily, facilities
+from civicframe.plans import accidents, daily, facilities, sensors
 from civicframe.session import scratch_path
 from civicframe.sources.delimited import read_delimited, read_tagged, write_delimited
 from civicframe.sources.versioned import read_latest
@@ -107,3 +107,26 @@ def test_stream_survives_a_batch_without_valid_instants(spark, small_tables):
     stream.awaitTermination(120)
     assert stream.exception() is None
     assert spark.read.parquet(f"{folder}-table/quarantine").count() == 5
+
+
+def test_files_that_landed_together_are_one_batch(spark, small_tables):
+    folder = scratch_path(spark, "landing")
+    raw = spark.read.schema(readings.RAW_SCHEMA).parquet(f"{small_tables}/sensor_readings.parquet")
+    raw.repartition(3).write.parquet(folder)
+    sites = spark.read.parquet(f"{small_tables}/sensor_sites.parquet")
+    readings.start_readings_stream(spark, folder, sites, f"{folder}-table", f"{folder}-state").awaitTermination()
+    assert [r.batch_id for r in spark.read.parquet(f"{folder}-table/readings").select("batch_id").distinct().collect()] == [0]
+    hours = readings.read_hourly_table(spark, f"{folder}-table")
+    expected = readings.hourly_aggregates(sensors.ingest(raw, sites)).select(*hours.columns)
+    assert hours.count() == expected.count() and hours.select("device_id", "hour_start", "n_readings").exceptAll(
+        expected.select("device_id", "hour_start", "n_readings")).isEmpty()
+
+
+def test_quarantine_parses_each_instant_once(spark, capsys):
+    """The instants are made up; a filter that repeats their parsing names the pattern several times."""
+    rows = [(1, "2024-05-01T10:00:00Z"), (2, "ungueltig"), (3, None)]
+    bad = sensors.quarantined(spark.createDataFrame(rows, "id int, messdatum string"))
+    assert sorted(bad.collect()) == [(2, "ungueltig", "invalid instant"), (3, None, "missing instant")]
+    bad.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert not any("RLIKE" in line for line in filters)
