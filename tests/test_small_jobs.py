@@ -142,6 +142,21 @@ def test_attributions_equal_shapley_values_over_all_subsets(spark):
     assert ranking[0].mean_abs_attribution == near(max(means.values()))
 
 
+def test_a_feature_that_no_split_uses_has_no_attribution(spark):
+    """Left of 0 on b gives 1; else c splits at 5 into 3 and 7; a, the first feature, is never used."""
+    inf = np.inf
+    tree = LeafTables(
+        value=[np.array([1.0, 3.0, 7.0])],
+        lo=[np.array([[-inf, -inf, -inf], [-inf, 0, -inf], [-inf, 0, 5]])],
+        hi=[np.array([[inf, 0, inf], [inf, inf, 5], [inf, inf, inf]])],
+        share=[np.array([[1, 0.25, 1], [1, 0.75, 0.4], [1, 0.75, 0.6]])])
+    df = spark.createDataFrame([(0, 2.0, -1.0, 9.0), (1, 2.0, 1.0, 9.0)], "id int, a double, b double, c double")
+    rows = tree_attributions(df, ["id"], ["a", "b", "c"], tree).collect()
+    assert [r.attribution for r in rows if r.feature == "a"] == [0.0, 0.0]
+    for row_id, prediction in ((0, 1.0), (1, 7.0)):
+        assert tree.base_value + sum(r.attribution for r in rows if r.id == row_id) == near(prediction)
+
+
 def test_rows_of_one_partition_are_explained_by_several_tasks(spark):
     inf = np.inf
     tree = LeafTables(value=[np.array([1.0, 3.0])], lo=[np.array([[-inf], [50.0]])], hi=[np.array([[50.0], [inf]])],
