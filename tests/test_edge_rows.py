@@ -130,3 +130,9 @@ def test_quarantine_parses_each_instant_once(spark, capsys):
     bad.explain()
     filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
     assert not any("RLIKE" in line for line in filters)
+
+
+def test_trust_scores_read_the_readings_once(spark, small_tables):
+    scored = sensors.robust_scores(sensors.stored_readings(spark, small_tables, sensors.SCORED_COLUMNS))
+    files = sensors.quality_scores(scored).inputFiles()
+    assert files and all("/difference-counts-" in file for file in files)
