@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicframe.functions.dates import utc_day
 from civicframe.operators.series import previous_value
 from civicframe.plans import accidents, daily, housing, population, sensors
+from civicframe.session import saved
 
 RUNNING_COUNTERS = [*daily.CUMULATIVE, "abstriche_gesamt"]
 
@@ -25,16 +26,19 @@ def accident_severity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def measurement_gaps(readings: DataFrame, longer_than_hours: float = 6.0) -> DataFrame:
     """Times longer than the threshold between consecutive measurements of a device.
 
-    The previous measurement is found per device and day, so a device with most
-    of the readings is spread over many tasks.
+    Measurements are first reduced to the earliest and latest of each stretch as
+    long as the threshold: within one, none can be further apart than that.  So
+    only devices and stretches are put in order, however many readings there are.
     """
-    instants = readings.select(sensors.DEVICE, "measured_at")
-    pairs = previous_value(instants, [sensors.DEVICE], "measured_at", "measured_at", utc_day(F.col("measured_at")),
-                           out="gap_start")
-    hours = (F.unix_micros("measured_at") - F.unix_micros("gap_start")) / 3_600_000_000
+    length = max(1, int(longer_than_hours * 3_600_000_000))
+    at = F.unix_micros("measured_at")
+    stretches = readings.groupBy((at - F.pmod(at, F.lit(length))).alias("_stretch"), sensors.DEVICE).agg(
+        F.min("measured_at").alias("gap_end"), F.max("measured_at").alias("_latest"))
+    stretches = saved(stretches.select(sensors.DEVICE, "gap_end", "_latest"), "measured-stretches")
+    pairs = previous_value(stretches, [sensors.DEVICE], "gap_end", "_latest", utc_day(F.col("gap_end")), out="gap_start")
+    hours = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 3_600_000_000
     return pairs.withColumn("gap_hours", hours).where(F.col("gap_hours") > longer_than_hours).select(
-        sensors.DEVICE, utc_day(F.col("gap_start")).alias("day"), "gap_start", F.col("measured_at").alias("gap_end"),
-        "gap_hours")
+        sensors.DEVICE, utc_day(F.col("gap_start")).alias("day"), "gap_start", "gap_end", "gap_hours")
 
 
 def sensor_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
@@ -58,3 +60,18 @@ def test_crime_rates(spark, tables):
     known = rows[rows.einwohner > 0]
     assert len(known) and known.crimes_per_100k.tolist() == pytest.approx(
         (known.total_crimes / known.einwohner * 100_000).tolist())
+
+
+def test_gaps_put_only_stretches_in_order(spark, monkeypatch):
+    start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    minutes = [m for m in range(3000) if not 700 <= m < 1100]  # silent from minute 699 to 1100
+    on_time = [0, 360, 721]  # exactly six hours are no gap
+    rows = [("a", start + dt.timedelta(minutes=m)) for m in minutes] + [("b", start + dt.timedelta(minutes=m)) for m in on_time]
+    ordered = []
+    before = reports.previous_value
+    monkeypatch.setattr(reports, "previous_value", lambda df, *args, **kwargs: ordered.append(df.count()) or before(df, *args, **kwargs))
+    gaps = reports.measurement_gaps(spark.createDataFrame(rows, "device_id string, measured_at timestamp")).collect()
+    assert {(g.device_id, g.gap_start.timestamp(), g.gap_end.timestamp()) for g in gaps} == {
+        (d, (start + dt.timedelta(minutes=a)).timestamp(), (start + dt.timedelta(minutes=b)).timestamp())
+        for d, a, b in [("a", 699, 1100), ("b", 360, 721)]}
+    assert ordered[0] <= 12
