@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicframe.operators import similarity
-from civicframe.plans import daily, districts
+from civicframe.plans import daily, districts, neighbours
 from civicframe.plans.neighbours import neighbour_bias
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -43,6 +43,22 @@ def test_bias_against_neighbours(spark):
         assert (found.bias, found.drift_per_year) == pytest.approx((statistics.median(gaps.values()), slope), rel=1e-6)
 
 
+def test_neighbours_meet_without_moving_again(spark, monkeypatch):
+    plans = {}
+    before = neighbours.saved
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return before(df, name)
+
+    monkeypatch.setattr(neighbours, "saved", noted)
+    rows = [(d, START + dt.timedelta(hours=h), float(h)) for d in "abc" for h in range(5)]
+    sites = spark.createDataFrame([(d, 50.0, 7.0) for d in "abc"], "device_id string, lat double, lon double")
+    found = neighbour_bias(spark.createDataFrame(rows, "device_id string, measured_at timestamp, temperature double"), sites)
+    assert {(r.device_id, r.n_neighbours, r.n_hours, r.bias) for r in found.collect()} == {(d, 2, 5, 0.0) for d in "abc"}
+    assert plans["hourly-deviations"].count("Exchange hashpartitioning(hour") == 1
+
+
 def test_cheaper_districts_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_ROWS", 7)
     draw = random.Random(6)
