@@ -122,6 +122,25 @@ def test_files_that_landed_together_are_one_batch(spark, small_tables):
         expected.select("device_id", "hour_start", "n_readings")).isEmpty()
 
 
+def test_a_batch_amends_its_hours_with_one_shuffle(spark, capsys):
+    """The readings are made up: batch 1 corrects one, adds one, and brings one that an earlier arrival outdoes."""
+    rows = [("a", "2024-05-01 10:05:00", "2024-05-01 10:06:00", 1, 10.0, 0),
+            ("a", "2024-05-01 10:25:00", "2024-05-01 10:26:00", 2, 20.0, 0),
+            ("a", "2024-05-01 11:05:00", "2024-05-01 11:06:00", 3, 30.0, 0),
+            ("b", "2024-05-01 10:05:00", "2024-05-03 10:06:00", 4, 40.0, 0),
+            ("a", "2024-05-01 10:05:00", "2024-05-02 10:06:00", 5, 12.0, 1),
+            ("a", "2024-05-01 10:45:00", "2024-05-02 10:06:00", 6, None, 1),
+            ("b", "2024-05-01 10:05:00", "2024-05-02 10:06:00", 7, 41.0, 1)]
+    stored = spark.createDataFrame(rows, "device_id string, measured_at string, received_at string, "
+                                         "reading_id long, temperature double, batch_id int")
+    stored = stored.withColumns({c: F.col(c).cast("timestamp") for c in ("measured_at", "received_at")})
+    hours = readings.amended_hours(stored, 1)
+    hours.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    found = sorted((r.device_id, r.hour_start.hour, *r[2:]) for r in hours.collect())
+    assert [(d, *rest) for d, _, *rest in found] == [("a", 3, 2, 16.0, 12.0, 20.0), ("b", 1, 1, 40.0, 40.0, 40.0)]
+
+
 def test_quarantine_parses_each_instant_once(spark, capsys):
     """The instants are made up; a filter that repeats their parsing names the pattern several times."""
     rows = [(1, "2024-05-01T10:00:00Z"), (2, "ungueltig"), (3, None)]
